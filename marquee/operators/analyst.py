@@ -169,12 +169,14 @@ def idle_room_slots(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFr
     return build_idle_room_slots(_store(spark, source_dir), as_of)
 
 
-def build_never_scheduled(demand: DataFrame, broadcast_limit: int = 1_000_000) -> DataFrame:
+def build_never_scheduled(demand: DataFrame) -> DataFrame:
     """Movie x theater pairs that both have settled demand, but never together.
 
     The answer is every such pair, so it is made by pairing the movies (a
-    catalogue that does not grow with the sales) with the theaters.  The movie
-    side is broadcast only when its measured size is under ``broadcast_limit``.
+    catalogue that does not grow with the sales) with the theaters, minus the
+    pairs that played.  Spark broadcasts the movie side only when its measured
+    size is under the broadcast threshold (adaptive execution re-checks it at
+    run time); otherwise the pairing runs as a partitioned product.
     """
     movie = demand.groupBy("movie_id").agg(
         F.any_value("title").alias("title"),
@@ -183,8 +185,7 @@ def build_never_scheduled(demand: DataFrame, broadcast_limit: int = 1_000_000) -
     theater = demand.groupBy("theater_id").agg(
         F.any_value("theater_name").alias("theater_name"), F.any_value("city").alias("city"))
     played = demand.select("movie_id", "theater_id").distinct()
-    movie_side = F.broadcast(movie) if movie.count() <= broadcast_limit else movie
-    pairs = theater.crossJoin(movie_side).join(played, ["movie_id", "theater_id"], "left_anti")
+    pairs = theater.crossJoin(movie).join(played, ["movie_id", "theater_id"], "left_anti")
     return pairs.select(
         "movie_id", "title", "theater_id", "theater_name", "city",
         pct("m_sold", "m_offered").alias("movie_occupancy_pct"), "movie_showtimes")

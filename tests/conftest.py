@@ -21,6 +21,24 @@ def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+def _snapshot(root: str) -> dict[str, tuple[int, float]]:
+    out = {}
+    for folder, _, files in os.walk(root):
+        for f in files:
+            st = os.stat(os.path.join(folder, f))
+            out[os.path.join(folder, f)] = (st.st_size, st.st_mtime)
+    return out
+
+
+@pytest.fixture(scope="session", autouse=True)
+def shared_data_is_left_alone():
+    """Fail the run if any test changed a file of the shared input tables."""
+    root = os.environ["TEST_DATA_DIR"]
+    before = _snapshot(root)
+    yield
+    assert _snapshot(root) == before, "a test modified the shared input tables"
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="marquee-tests-")

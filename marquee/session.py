@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -65,6 +66,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
+def durable(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` and cut its lineage when a shared checkpoint folder is set.
+
+    Without one the frame is persisted in memory and on disk instead: a lost
+    executor then recomputes it from its (short) lineage.
+    """
+    spark = df.sparkSession
+    if has_checkpoint_dir(spark):
+        checkpoint_root(spark)
+        return df.checkpoint()
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder below the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import audit, maintenance
 from marquee.plans.publish import publish
-from marquee.session import checkpoint_root, use_utc
+from marquee.session import checkpoint_root, durable, use_utc
 from marquee.sources.store import STORE_TABLES, Store, table_path
 
 
@@ -27,7 +27,7 @@ def run_load_booking_store(spark: SparkSession, source_dir: str, target_dir: str
     use_utc(spark)
     checkpoint_root(spark)
     store = Store.read(spark, source_dir)
-    kept, quarantine = maintenance.build_clean_store(store, stage=lambda df: df.checkpoint())
+    kept, quarantine = maintenance.build_clean_store(store, stage=durable)
     target = target_dir.rstrip("/")
     for table in STORE_TABLES:
         publish(kept[table], table_path(target, table))

@@ -71,16 +71,23 @@ def has_checkpoint_dir(spark: SparkSession) -> bool:
 
 
 def durable(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` and cut its lineage when a shared checkpoint folder is set.
-
-    Without one the frame is persisted in memory and on disk instead: a lost
-    executor then recomputes it from its (short) lineage.
+    """Materialise ``df`` as a table in the shared checkpoint folder and read it back.
+
+    This cuts the lineage (a lost executor re-reads the table instead of
+    recomputing the chain) and, unlike ``checkpoint()``, gives later plans the
+    table's real size rather than an estimate inherited from the plan that
+    built it; in iterative jobs that re-join their own output, inherited
+    estimates compound round after round.  Without a checkpoint folder the
+    frame is persisted in memory and on disk instead.
     """
     spark = df.sparkSession
     if has_checkpoint_dir(spark):
-        checkpoint_root(spark)
-        return df.checkpoint()
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+        path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+    out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out.count()
+    return out
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

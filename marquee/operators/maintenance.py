@@ -358,3 +358,25 @@ UNION ALL SELECT 'seats', (SELECT count(*) FROM seats), (SELECT count(*) FROM se
 UNION ALL SELECT 'showtimes', (SELECT count(*) FROM showtimes), (SELECT count(*) FROM st)
 UNION ALL SELECT 'bookings', (SELECT count(*) FROM bookings), (SELECT count(*) FROM bk_kept)
 UNION ALL SELECT 'booking_seats', (SELECT count(*) FROM booking_seats), (SELECT count(*) FROM bs_kept)"""
+
+
+# --- Insert if absent ------------------------------------------------------------------------
+
+def build_insert_if_absent(existing: DataFrame, incoming: DataFrame, keys: list[list[str]],
+                           order: list[str]) -> DataFrame:
+    """Rows of ``incoming`` to append so that no key of ``keys`` is held twice.
+
+    Existing rows always win; an incoming row is dropped when any of its keys
+    is already held, and among incoming rows sharing a key the first in
+    ``order`` wins (each key resolved by a min over a struct, per key).
+    """
+    out = incoming
+    for key in keys:
+        out = out.join(existing.select(*key).distinct(), key, "left_anti")
+    for key in keys:
+        first = out.groupBy(*key).agg(F.min(F.struct(*order)).alias("_first"))
+        out = (out.join(first, key)
+               .filter(reduce(lambda a, b: a & b,
+                              [F.col(c).eqNullSafe(F.col("_first." + c)) for c in order]))
+               .drop("_first"))
+    return out.select(*incoming.columns)

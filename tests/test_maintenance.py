@@ -134,3 +134,17 @@ def test_earliest_live_booking_wins_a_seat(spark):
         read_schema("booking_seats"))
     store = Store.of(bookings=bookings, seats=seats, showtimes=shows, booking_seats=sales)
     assert [r.booking_id for r in m.build_merge_booking_seats(store).collect()] == ["b2"]
+
+
+def test_insert_if_absent_keeps_existing_rows_and_yields_on_either_key(spark):
+    cols = "booking_id string, seat_id string, showtime_id string"
+    existing = spark.createDataFrame([("b1", "A1", "s1"), ("b2", "A2", "s1")], cols)
+    incoming = spark.createDataFrame([
+        ("b1", "A9", "s1"),   # new (booking, seat) and new (showtime, seat): kept
+        ("b3", "A1", "s1"),   # (showtime, seat) already held: dropped
+        ("b2", "A2", "s2"),   # (booking, seat) already held: dropped
+        ("b4", "A5", "s1"),   # two newcomers want A5 in s1: the first by booking_id wins
+        ("b5", "A5", "s1")], cols)
+    out = m.build_insert_if_absent(existing, incoming, [["booking_id", "seat_id"], ["showtime_id", "seat_id"]],
+                                   order=["booking_id", "seat_id"])
+    assert sorted(map(tuple, out.collect())) == [("b1", "A9", "s1"), ("b4", "A5", "s1")]

@@ -130,6 +130,12 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(read_schema(name)).parquet(table_path(source_dir, name))
 
 
+def read_catalog_table(spark: SparkSession, namespace: str, name: str) -> DataFrame:
+    """A catalog table, named by parameter (never pasted into SQL text), cast to its schema."""
+    df = spark.sql("SELECT * FROM IDENTIFIER(:name)", args={"name": f"{namespace}.{name}"})
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in read_schema(name).fields])
+
+
 @dataclass
 class Store:
     """The store's tables and feeds as DataFrames.
@@ -142,11 +148,17 @@ class Store:
     frames: dict[str, DataFrame] = field(default_factory=dict)
     spark: SparkSession | None = None
     source_dir: str | None = None
+    namespace: str | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, source_dir: str) -> "Store":
         return cls({}, spark, source_dir)
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, namespace: str) -> "Store":
+        """Tables registered in a catalog as ``<namespace>.<table>`` (e.g. ``cinema.store``)."""
+        return cls({}, spark, None, namespace)
+
     @classmethod
     def of(cls, **frames: DataFrame) -> "Store":
         return cls(dict(frames))
@@ -158,7 +170,10 @@ class Store:
         if name not in frames:
             if self.spark is None:
                 raise KeyError(f"table {name} was not given")
-            frames[name] = read_table(self.spark, self.source_dir, name)
+            if self.namespace is not None:
+                frames[name] = read_catalog_table(self.spark, self.namespace, name)
+            else:
+                frames[name] = read_table(self.spark, self.source_dir, name)
         return frames[name]
 
     def table(self, name: str) -> DataFrame:
@@ -166,6 +181,6 @@ class Store:
 
     def with_tables(self, **frames: DataFrame) -> "Store":
         """A copy where the given tables replace the stored ones."""
-        out = Store(dict(self.frames), self.spark, self.source_dir)
+        out = Store(dict(self.frames), self.spark, self.source_dir, self.namespace)
         out.frames.update(frames)
         return out

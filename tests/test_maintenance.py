@@ -148,3 +148,13 @@ def test_insert_if_absent_keeps_existing_rows_and_yields_on_either_key(spark):
     out = m.build_insert_if_absent(existing, incoming, [["booking_id", "seat_id"], ["showtime_id", "seat_id"]],
                                    order=["booking_id", "seat_id"])
     assert sorted(map(tuple, out.collect())) == [("b1", "A9", "s1"), ("b4", "A5", "s1")]
+
+
+def test_refresh_twice_repoints_the_catalog_table(spark, scratch_dir):
+    source = data_dir("sf0.001")
+    first = gold_refresh.run(spark, source, os.path.join(scratch_dir, "a"), table_prefix="t_twice_")
+    second = gold_refresh.run(spark, source, os.path.join(scratch_dir, "b"), table_prefix="t_twice_")
+    location = [r.data_type for r in spark.sql("DESCRIBE TABLE EXTENDED t_twice_revenue_by_day").collect()
+                if r.col_name == "Location"][0]
+    assert location.rstrip("/").endswith(second["revenue_by_day"].rstrip("/"))
+    assert spark.table("t_twice_revenue_by_day").count() == spark.read.parquet(first["revenue_by_day"]).count()

@@ -469,7 +469,7 @@ def fill_curve_by_lead_day(spark: SparkSession, source_dir: str, as_of=AS_OF) ->
     return build_fill_curve(_store(spark, source_dir), as_of)
 
 
-# --- Reference SQL (DuckDB) stating what each query returns ----------------------------
+# --- The same results stated as plain SQL (DuckDB), for tests ---------------------------
 
 OCCUPANCY_ROLLUP_SQL = f"""WITH {DEMAND_CTE},
 r AS (

@@ -352,7 +352,7 @@ def audit_booking_store(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_audit_counts(_store(spark, source_dir))
 
 
-# --- Reference SQL (DuckDB) stating what each rule returns ------------------------------
+# --- The same results stated as plain SQL (DuckDB), for tests ----------------------------
 
 def _row_id_sql(table: str) -> str:
     if table == "booking_seats":

@@ -192,7 +192,7 @@ def revenue_by_day(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFra
     return build_revenue_by_day(Store.read(spark, source_dir), as_of)
 
 
-# --- Reference SQL (DuckDB) stating what each gold query returns -------------
+# --- The same results stated as plain SQL (DuckDB), for tests -----------------
 
 SHOWTIME_OCCUPANCY_SQL = f"WITH {OCCUPANCY_CTE}\nSELECT * FROM occ"
 DEMAND_BY_MOVIE_THEATER_SLOT_SQL = f"WITH {DEMAND_CTE}\nSELECT * FROM demand"

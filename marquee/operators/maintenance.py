@@ -116,10 +116,21 @@ def merge_booking_seats(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_merge_booking_seats(_store(spark, source_dir))
 
 
-def build_recompute_totals(bookings: DataFrame, booking_seats: DataFrame) -> DataFrame:
+def _in_scope(bookings: DataFrame, scope: DataFrame | None) -> DataFrame:
+    """Flag ``_scoped``: the booking is among ``scope`` (all bookings when no scope)."""
+    if scope is None:
+        return bookings.withColumn("_scoped", F.lit(True))
+    ids = scope.select("booking_id").distinct().withColumn("_scoped", F.lit(True))
+    return (bookings.join(ids, "booking_id", "left")
+            .withColumn("_scoped", F.coalesce("_scoped", F.lit(False))))
+
+
+def build_recompute_totals(bookings: DataFrame, booking_seats: DataFrame,
+                           scope: DataFrame | None = None) -> DataFrame:
+    """Confirmed totals set to their seat prices; ``scope`` limits it to given booking ids."""
     totals = distinct_seat_rows(booking_seats).groupBy("booking_id").agg(F.sum("price").alias("seat_total"))
-    rows = unique_bookings(bookings).join(totals, "booking_id", "left")
-    total = F.when(F.col("status") == "CONFIRMED",
+    rows = _in_scope(unique_bookings(bookings), scope).join(totals, "booking_id", "left")
+    total = F.when((F.col("status") == "CONFIRMED") & F.col("_scoped"),
                    F.coalesce(F.col("seat_total"), F.lit(0))).otherwise(F.col("total_amount"))
     return rows.select("booking_id", "showtime_id", "status",
                        total.cast("decimal(10,2)").alias("total_amount"), "created_at", "cancelled_at")
@@ -131,10 +142,13 @@ def recompute_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_recompute_totals(store.bookings, store.booking_seats)
 
 
-def build_delete_empty_headers(bookings: DataFrame, booking_seats: DataFrame) -> DataFrame:
+def build_delete_empty_headers(bookings: DataFrame, booking_seats: DataFrame,
+                               scope: DataFrame | None = None) -> DataFrame:
+    """Bookings minus empty, uncancelled headers; ``scope`` limits deletion to given ids."""
     holders = booking_seats.select("booking_id").distinct().withColumn("has_seats", F.lit(True))
-    rows = unique_bookings(bookings).join(holders, "booking_id", "left")
-    keep = F.col("status").eqNullSafe("CANCELLED") | F.col("has_seats").isNotNull()
+    rows = _in_scope(unique_bookings(bookings), scope).join(holders, "booking_id", "left")
+    keep = (F.col("status").eqNullSafe("CANCELLED") | F.col("has_seats").isNotNull()
+            | ~F.col("_scoped"))
     return rows.filter(keep).select(*BOOKING_COLUMNS)
 
 
@@ -271,7 +285,7 @@ def load_booking_store(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_load_report(store, kept)
 
 
-# --- Reference SQL (DuckDB) stating what each operator returns --------------------------
+# --- The same results stated as plain SQL (DuckDB), for tests ----------------------------
 
 APPLY_SHOWTIME_CHANGES_SQL = """
 WITH w AS (

@@ -222,7 +222,7 @@ def weighted_row_order(spark: SparkSession, source_dir: str, salt: str = "seed")
     return build_weighted_row_order(_store(spark, source_dir).seats, salt)
 
 
-# --- Reference SQL (DuckDB) stating what each view returns -------------------------------
+# --- The same results stated as plain SQL (DuckDB), for tests -----------------------------
 
 _SEAT_ROWS_CTE = """
 booked AS (SELECT DISTINCT showtime_id, seat_id FROM booking_seats),

@@ -1,6 +1,6 @@
-"""Building blocks for the DuckDB reference SQL that tests compare queries with.
+"""Building blocks for the plain SQL (DuckDB) that tests compare queries with.
 
-The reference SQL states what a query returns in plain SQL over the exported
+The SQL states what a query returns in plain SQL over the exported
 tables (registered as views under their table names).  Rounding is written
 with integer arithmetic so both engines agree on half-up ties exactly.
 """

@@ -145,7 +145,7 @@ def request_rate_per_showtime(spark: SparkSession, source_dir: str) -> DataFrame
     return latest_rows(spark, f"{run}/out", ["showtime_id", "window_start"])
 
 
-# --- Reference SQL (DuckDB) of the final results -------------------------------------------
+# --- Final results stated as plain SQL (DuckDB), for tests ----------------------------------
 
 LIVE_FILL_SQL = """
 SELECT showtime_id, CAST(count(*) AS BIGINT) AS seats_sold, CAST(sum(price) AS DECIMAL(18,2)) AS revenue

@@ -1,4 +1,4 @@
-"""A one-by-one reference for the booking decision, used only by tests.
+"""The booking decision made one request at a time (brute force), used only by tests.
 
 Reads the exported tables with pyarrow and decides each request in
 request_id order with plain Python sets, exactly as a single database

@@ -1,4 +1,4 @@
-"""Analyst queries against their reference SQL on a regular and an odd export."""
+"""Analyst queries against their plain-SQL statements on a regular and an odd export."""
 
 import pytest
 
@@ -36,7 +36,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_sql_statement(spark, folder, name):
     query, sql = CASES[name]
     source = data_dir(folder)
     assert_same(query(spark, source), duck(source), sql)

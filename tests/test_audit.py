@@ -1,4 +1,4 @@
-"""Audit rules against their reference SQL, plus hand-built edge cases."""
+"""Audit rules against their plain-SQL statements, plus hand-built edge cases."""
 
 import datetime as dt
 import itertools
@@ -17,7 +17,7 @@ NAMES = ["key_violations", "reference_violations", "composite_reference_violatio
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_sql_statement(spark, folder, name):
     source = data_dir(folder)
     assert_same(getattr(q, name)(spark, source), duck(source), getattr(q, name.upper() + "_SQL"))
 

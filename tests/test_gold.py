@@ -1,4 +1,4 @@
-"""Gold tables against their reference SQL, on a regular and an odd export."""
+"""Gold tables against their plain-SQL statements, on a regular and an odd export."""
 
 import pytest
 

@@ -17,7 +17,7 @@ NAMES = ["apply_showtime_changes", "apply_cancellations", "merge_booking_seats",
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_sql_statement(spark, folder, name):
     source = data_dir(folder)
     assert_same(getattr(m, name)(spark, source), duck(source), getattr(m, name.upper() + "_SQL"))
 
@@ -158,3 +158,16 @@ def test_refresh_twice_repoints_the_catalog_table(spark, scratch_dir):
                 if r.col_name == "Location"][0]
     assert location.rstrip("/").endswith(second["revenue_by_day"].rstrip("/"))
     assert spark.table("t_twice_revenue_by_day").count() == spark.read.parquet(first["revenue_by_day"]).count()
+
+
+def test_repairs_can_be_scoped_to_given_bookings(spark):
+    store = Store.read(spark, data_dir("sf0.01"))
+    mismatched = audit.build_total_mismatch(store).select("booking_id")
+    one = mismatched.limit(1)
+    fixed = m.build_recompute_totals(store.bookings, store.booking_seats, scope=one)
+    changed = fixed.join(m.unique_bookings(store.bookings).select("booking_id", F.col("total_amount").alias("old")),
+                         "booking_id").filter("total_amount <> old")
+    assert changed.count() == 1
+    empty = audit.build_empty_headers(store).select("booking_id")
+    kept = m.build_delete_empty_headers(store.bookings, store.booking_seats, scope=empty.limit(1))
+    assert m.unique_bookings(store.bookings).count() - kept.count() == 1

@@ -15,7 +15,7 @@ NAMES = ["seat_map_rows", "seat_map", "booking_detail", "showtimes_by_day", "bes
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_sql_statement(spark, folder, name):
     source = data_dir(folder)
     assert_same(getattr(q, name)(spark, source), duck(source), getattr(q, name.upper() + "_SQL"))
 

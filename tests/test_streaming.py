@@ -16,7 +16,7 @@ from marquee.streaming.sources import latest_rows, read_batches
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", ["live_fill", "live_theater_revenue", "hourly_sales",
                                   "request_rate_per_showtime"])
-def test_live_results_match_reference_sql(spark, folder, name):
+def test_live_results_match_sql_statement(spark, folder, name):
     source = data_dir(folder)
     assert_same(getattr(live, name)(spark, source), duck(source), getattr(live, name.upper() + "_SQL"))
 

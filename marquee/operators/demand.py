@@ -66,19 +66,19 @@ def fit_factors(cells: DataFrame, sweeps: int = 8) -> dict[str, DataFrame]:
 
 
 def normalise(factors: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Theater, slot and weekend relative to their best level (weekday = 1); scale into movies."""
-    scale = F.lit(1.0)
-    out = dict(factors)
-    refs = {}
-    for d in ("theater_id", "time_slot"):
-        refs[d] = factors[d].agg(F.max("f_" + d).alias("r"))
-    refs["weekend"] = factors["weekend"].filter(F.col("weekend") == "weekday").agg(F.max("f_weekend").alias("r"))
-    movie = factors["movie_id"]
-    for d, ref in refs.items():
-        out[d] = factors[d].crossJoin(ref).select(d, (F.col("f_" + d) / F.col("r")).alias("f_" + d))
-        movie = movie.crossJoin(ref.withColumnRenamed("r", "r_" + d))
-        scale = scale * F.col("r_" + d)
-    out["movie_id"] = movie.select("movie_id", (F.col("f_movie_id") * scale).alias("f_movie_id"))
+    """Theater, slot and weekend relative to their best level (weekday = 1); scale into movies.
+
+    The reference levels are single numbers, fetched as such.
+    """
+    refs = {d: factors[d].agg(F.max("f_" + d)).first()[0] for d in ("theater_id", "time_slot")}
+    refs["weekend"] = (factors["weekend"].filter(F.col("weekend") == "weekday")
+                       .agg(F.max("f_weekend")).first()[0])
+    refs = {d: (r if r else 1.0) for d, r in refs.items()}
+    out = {d: factors[d].select(d, (F.col("f_" + d) / F.lit(r)).alias("f_" + d)) for d, r in refs.items()}
+    scale = 1.0
+    for r in refs.values():
+        scale *= r
+    out["movie_id"] = factors["movie_id"].select("movie_id", (F.col("f_movie_id") * F.lit(scale)).alias("f_movie_id"))
     return out
 
 

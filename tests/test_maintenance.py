@@ -51,9 +51,11 @@ def test_latest_change_wins_and_new_showings_are_added(spark):
 def test_gold_refresh_job_writes_commented_tables(spark, scratch_dir):
     source = data_dir("sf0.01")
     paths = gold_refresh.run(spark, source, os.path.join(scratch_dir, "gold"), table_prefix="t_gold_")
-    written = spark.read.parquet(paths["showtime_occupancy"])
-    assert rows_of(written) == rows_of(gold.showtime_occupancy(spark, source))
-    assert all(f.metadata.get("comment") for f in written.schema.fields)
+    expected = gold.showtime_occupancy(spark, source)
+    written = spark.read.parquet(paths["showtime_occupancy"]).select(*expected.columns)
+    assert rows_of(written) == rows_of(expected)
+    assert all(f.metadata.get("comment") for f in written.schema.fields if f.name != "show_date")
+    assert any(p.startswith("show_date=") for p in os.listdir(paths["showtime_occupancy"]))
     demand = spark.read.parquet(paths["demand_by_movie_theater_slot"])
     assert rows_of(demand) == rows_of(gold.demand_by_movie_theater_slot(spark, source))
     detail = {r.col_name: r.data_type for r in spark.sql("DESCRIBE TABLE EXTENDED t_gold_revenue_by_day").collect()}
@@ -151,13 +153,22 @@ def test_insert_if_absent_keeps_existing_rows_and_yields_on_either_key(spark):
 
 
 def test_refresh_twice_repoints_the_catalog_table(spark, scratch_dir):
-    source = data_dir("sf0.001")
-    first = gold_refresh.run(spark, source, os.path.join(scratch_dir, "a"), table_prefix="t_twice_")
-    second = gold_refresh.run(spark, source, os.path.join(scratch_dir, "b"), table_prefix="t_twice_")
+    gold_refresh.run(spark, data_dir("sf0.001"), os.path.join(scratch_dir, "a"), table_prefix="t_twice_")
+    second = gold_refresh.run(spark, data_dir("sf0.01"), os.path.join(scratch_dir, "b"), table_prefix="t_twice_")
     location = [r.data_type for r in spark.sql("DESCRIBE TABLE EXTENDED t_twice_revenue_by_day").collect()
                 if r.col_name == "Location"][0]
     assert location.rstrip("/").endswith(second["revenue_by_day"].rstrip("/"))
-    assert spark.table("t_twice_revenue_by_day").count() == spark.read.parquet(first["revenue_by_day"]).count()
+    for t in ("revenue_by_day", "showtime_occupancy"):
+        assert rows_of(spark.table(f"t_twice_{t}")) == rows_of(spark.read.parquet(second[t]))
+    assert os.path.exists(os.path.join(scratch_dir, "a", "revenue_by_day"))
+
+
+def test_publish_leaves_managed_tables_alone(spark, scratch_dir):
+    from marquee.plans.publish import publish
+    spark.sql("CREATE TABLE IF NOT EXISTS t_managed (x INT) USING parquet")
+    with pytest.raises(ValueError):
+        publish(spark.range(3), os.path.join(scratch_dir, "x"), table="t_managed")
+    assert spark.catalog.tableExists("t_managed")
 
 
 def test_repairs_can_be_scoped_to_given_bookings(spark):

@@ -238,10 +238,11 @@ def _admit_group(key, batches, state):
             if clash:
                 rec.update(outcome="seats_taken", detail=SEATS_TAKEN, taken_seat_ids=clash)
             else:
+                prices = [s["price"] for s in r.seats]
+                total = None if any(p is None for p in prices) else sum(prices)
                 rec.update(outcome="accepted",
                            booking_id=str(uuid.uuid5(_NAMESPACE, f"{r.showtime_id}:{accepted}")),
-                           seats_booked=len(ids), total_amount=sum(s["price"] for s in r.seats),
-                           seats=[dict(s) for s in r.seats])
+                           seats_booked=len(ids), total_amount=total, seats=[dict(s) for s in r.seats])
                 accepted += 1
                 taken.update(ids)
         out.append(rec)

@@ -95,15 +95,25 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 # --- Rules --------------------------------------------------------------------------
 
 def build_key_violations(store: Store) -> DataFrame:
+    """Key values held by two or more rows, every key rule of a table in one pass.
+
+    The rules of one table are grouping sets of a single aggregation, so each
+    table is scanned and shuffled once however many keys it declares.
+    """
     out = []
-    for rule, table, keys in KEY_RULES:
-        df = store.table(table)
-        not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-        dup = (df.filter(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
-               .filter(F.col("rows") >= 2))
-        out.append(dup.select(F.lit(rule).alias("rule"),
-                              F.concat_ws("|", *[F.col(k).cast("string") for k in keys]).alias("key_value"),
-                              "rows"))
+    for table in dict.fromkeys(t for _, t, _ in KEY_RULES):
+        rules = [(rule, keys) for rule, t, keys in KEY_RULES if t == table]
+        columns = list(dict.fromkeys(c for _, keys in rules for c in keys))
+        grouped = (store.table(table)
+                   .groupingSets([[F.col(k) for k in keys] for _, keys in rules], *columns)
+                   .agg(F.grouping_id(*columns).alias("gid"), F.count(F.lit(1)).alias("rows")))
+        for rule, keys in rules:
+            gid = sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in keys)
+            not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+            out.append(grouped.filter((F.col("gid") == gid) & not_null & (F.col("rows") >= 2)).select(
+                F.lit(rule).alias("rule"),
+                F.concat_ws("|", *[F.col(k).cast("string") for k in keys]).alias("key_value"),
+                F.col("rows").cast("bigint").alias("rows")))
     return _union(out)
 
 
@@ -119,14 +129,15 @@ def build_reference_violations(store: Store) -> DataFrame:
 
 
 def build_composite_violations(store: Store) -> DataFrame:
+    """Seat sales failing a composite reference, all three rules in one pass over the sales."""
     rows = distinct_seat_rows(store.booking_seats)
-    out = []
     for rule, parent, keys in COMPOSITE_RULES:
-        parents = store.table(parent).select(*keys).distinct()
-        bad = rows.join(parents, list(keys), "left_anti")
-        out.append(bad.select(F.lit(rule).alias("rule"), "booking_id", "seat_id", "showtime_id",
-                              "auditorium_id"))
-    return _union(out)
+        present = store.table(parent).select(*keys).distinct().withColumn("_ok_" + rule, F.lit(True))
+        rows = rows.join(present, list(keys), "left")
+    failed = F.array_compact(F.array(*[F.when(F.col("_ok_" + rule).isNull(), F.lit(rule))
+                                       for rule, _, _ in COMPOSITE_RULES]))
+    return rows.select(F.explode(failed).alias("rule"), "booking_id", "seat_id", "showtime_id",
+                       "auditorium_id")
 
 
 def check_failures(store: Store) -> list[tuple[str, str, DataFrame]]:
@@ -136,10 +147,17 @@ def check_failures(store: Store) -> list[tuple[str, str, DataFrame]]:
 
 
 def build_check_violations(store: Store) -> DataFrame:
-    values = {rule: value for rule, _, _, value in _check_rules()}
-    out = [bad.select(F.lit(rule).alias("rule"), row_id(table).alias("row_id"),
-                      values[rule].cast("string").alias("value"))
-           for rule, table, bad in check_failures(store)]
+    """Rows breaking a value rule; each table is scanned once for all its rules."""
+    out = []
+    rules = _check_rules()
+    for table in dict.fromkeys(t for _, t, _, _ in rules):
+        failures = F.array(*[
+            F.when(~F.coalesce(cond, F.lit(True)),
+                   F.struct(F.lit(rule).alias("rule"), value.cast("string").alias("value")))
+            for rule, t, cond, value in rules if t == table])
+        out.append(store.table(table)
+                   .select(row_id(table).alias("row_id"), F.explode(F.array_compact(failures)).alias("f"))
+                   .select(F.col("f.rule").alias("rule"), "row_id", F.col("f.value").alias("value")))
     return _union(out).distinct()
 
 

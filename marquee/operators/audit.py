@@ -496,3 +496,33 @@ AUDIT_BOOKING_STORE_SQL = (
                      "seats_type", "showtimes_price_standard", "showtimes_price_premium",
                      "bookings_status", "bookings_total", "bookings_cancelled_at", "booking_seats_price")]
         + ["SELECT table_name || '.' || column_name, 'not null', null_rows FROM nn"]))
+
+
+# --- Seat id format ------------------------------------------------------------------------
+
+def expected_seat_id(auditorium_id, row_label, seat_number) -> F.Column:
+    """``<auditorium_id>-<row><number>``, the number at least two digits (A01, A10, A112)."""
+    return F.concat(F.col(auditorium_id), F.lit("-"), F.col(row_label),
+                    F.format_string("%02d", F.col(seat_number)))
+
+
+def build_seat_id_format(store: Store) -> DataFrame:
+    """Seats whose id does not spell out their room, row and number."""
+    expected = expected_seat_id("auditorium_id", "row_label", "seat_number")
+    return (store.seats.select("seat_id", "auditorium_id", "row_label", "seat_number",
+                               expected.alias("expected_seat_id"))
+            .filter(~F.col("seat_id").eqNullSafe(F.col("expected_seat_id"))))
+
+
+def seat_id_format(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seats whose id is not <auditorium_id>-<row><two-digit number>."""
+    return build_seat_id_format(_store(spark, source_dir))
+
+
+SEAT_ID_FORMAT_SQL = """
+SELECT seat_id, auditorium_id, row_label, seat_number,
+       auditorium_id || '-' || row_label || CASE WHEN seat_number BETWEEN 0 AND 9 THEN '0' ELSE '' END
+         || CAST(seat_number AS VARCHAR) AS expected_seat_id
+FROM seats
+WHERE seat_id IS DISTINCT FROM (auditorium_id || '-' || row_label
+      || CASE WHEN seat_number BETWEEN 0 AND 9 THEN '0' ELSE '' END || CAST(seat_number AS VARCHAR))"""

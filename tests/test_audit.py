@@ -63,3 +63,18 @@ def test_check_rules_let_nulls_pass(spark):
                              ["auditoriums", "seats", "showtimes", "bookings", "booking_seats"]})
     ).collect())
     assert rows == {"movies_runtime:m2": "0", "movies_runtime:m3": "-5"}
+
+
+def test_seat_id_format(spark):
+    seats = spark.createDataFrame([
+        ("r1-A01", "r1", "A", 1, "standard"), ("r1-A12", "r1", "A", 12, "standard"),
+        ("r1-B112", "r1", "B", 112, "standard"), ("r1-B2", "r1", "B", 2, "standard"),
+        ("r2-A01", "r1", "A", 1, "standard")], read_schema("seats"))
+    bad = {r.seat_id: r.expected_seat_id for r in q.build_seat_id_format(Store.of(seats=seats)).collect()}
+    assert bad == {"r1-B2": "r1-B02", "r2-A01": "r1-A01"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_seat_id_format_matches_sql_statement(spark, folder):
+    source = data_dir(folder)
+    assert_same(q.seat_id_format(spark, source), duck(source), q.SEAT_ID_FORMAT_SQL)

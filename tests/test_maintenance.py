@@ -182,3 +182,20 @@ def test_repairs_can_be_scoped_to_given_bookings(spark):
     empty = audit.build_empty_headers(store).select("booking_id")
     kept = m.build_delete_empty_headers(store.bookings, store.booking_seats, scope=empty.limit(1))
     assert m.unique_bookings(store.bookings).count() - kept.count() == 1
+
+
+def test_command_line_runs_the_gold_refresh(spark, scratch_dir):
+    from marquee.plans.__main__ import main
+    target = os.path.join(scratch_dir, "cli")
+    main(["gold-refresh", "--source", data_dir("sf0.001"), "--target", target, "--table-prefix", "t_cli_",
+          "--as-of", "2026-05-18T00:00:00"])
+    assert sorted(os.listdir(target)) == ["demand_by_movie_theater_slot", "revenue_by_day", "showtime_occupancy"]
+
+
+def test_audit_job_writes_inventory_and_quarantine(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "audit")
+    inventory = store_jobs.run_audit(spark, data_dir("odd"), target)
+    assert rows_of(inventory) == rows_of(audit.build_audit_counts(Store.read(spark, data_dir("odd"))))
+    quarantine = spark.read.parquet(os.path.join(target, "quarantine"))
+    flagged = {r.rule for r in quarantine.select("rule").distinct().collect()}
+    assert {"booking_seats_pk", "seat_booking_header", "bookings_cancelled_at"} <= flagged

@@ -1,11 +1,11 @@
-"""Run a job from the command line (for spark-submit or a scheduler).
+"""Run a job from the command line (``python -m marquee.plans`` or spark-submit).
 
-    spark-submit -m marquee.plans gold-refresh --source s3://exports/day --target s3://gold \\
+    spark-submit marquee/plans/__main__.py gold-refresh --source s3://exports/day --target s3://gold \\
         [--as-of 2026-05-18T00:00:00+00:00]
-    spark-submit -m marquee.plans load-store --source s3://exports/day --target s3://store
-    spark-submit -m marquee.plans admit --store s3://store --requests s3://incoming \\
+    spark-submit marquee/plans/__main__.py load-store --source s3://exports/day --target s3://store
+    spark-submit marquee/plans/__main__.py admit --store s3://store --requests s3://incoming \\
         --decisions s3://decisions/run-42
-    spark-submit -m marquee.plans audit --source s3://store --target s3://audit
+    spark-submit marquee/plans/__main__.py audit --source s3://store --target s3://audit
 
 The session comes from the launcher's configuration (cluster, memory, and the
 shared ``spark.checkpoint.dir``); the engine adds its own settings on top.

@@ -234,7 +234,7 @@ def _admit_group(key, batches, state):
         else:
             ids = [s["seat_id"] for s in r.seats]
             sold = set(r.sold) if r.sold is not None and not isinstance(r.sold, float) else set()
-            clash = sorted(set(ids) & (taken | sold))
+            clash = sorted((set(ids) & taken) | sold)
             if clash:
                 rec.update(outcome="seats_taken", detail=SEATS_TAKEN, taken_seat_ids=clash)
             else:
@@ -257,9 +257,11 @@ def _admit_group(key, batches, state):
 
 def admission_stream(requests: DataFrame, store: Store, lateness: str = REQUEST_LATENESS) -> DataFrame:
     """Decisions (and what to append) for requests as they arrive."""
-    sold = store.booking_seats.groupBy("showtime_id").agg(F.collect_set("seat_id").alias("sold"))
+    sold = store.booking_seats.groupBy("showtime_id").agg(F.collect_set("seat_id").alias("sold_seats"))
+    # Only the request's own seats that are already sold travel on to the state operator.
     judged = (validate_stream(requests.withWatermark("requested_at", lateness), store)
               .join(sold, "showtime_id", "left")
+              .withColumn("sold", F.array_intersect("seat_ids", F.coalesce("sold_seats", F.array())))
               .select("request_id", "showtime_id", "requested_at", "outcome", "detail", "seats", "sold",
                       "auditorium_id", "starts_ms", F.col("customer.name").alias("customer_name"),
                       F.col("customer.email").alias("customer_email")))

@@ -25,7 +25,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from marquee.operators.admission import (ALREADY_STARTED, BOOKING_NAMESPACE, DUPLICATE_SEATS, MAX_SEATS,
                                          NOT_IN_ROOM, OUTPUT_COLUMNS, SEATS_TAKEN, SHOWTIME_NOT_FOUND)
-from marquee.session import run_folder, use_utc
+from marquee.session import durable, run_folder, use_utc
 from marquee.sources.store import SCHEMAS, Store
 from marquee.streaming.live import REQUEST_LATENESS, _run_to_end
 from marquee.streaming.sources import batch_writer, read_batches, stream_table
@@ -39,6 +39,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SEAT_SALE_COLUMNS = SCHEMAS["booking_seats"].fieldNames()
 
 
+def _fixed(lookup: DataFrame) -> DataFrame:
+    """Materialise a lookup derived from fixed reference data once, when the stream starts.
+
+    The static side of a stream-static join is re-evaluated in every
+    micro-batch; a lookup that aggregates whole tables is written once instead.
+    """
+    return durable(lookup)
+
+
 def _trigger(writer, available_now: bool, processing_time: str | None):
     return (writer.trigger(availableNow=True) if available_now
             else writer.trigger(processingTime=processing_time or "1 minute"))
@@ -82,7 +91,7 @@ def seat_claim_stream(sales: DataFrame, store: Store, lateness: str = CLAIM_LATE
     The event time of a claim is its booking's creation time (from the
     headers); the state of a showtime expires once that clock passes its start.
     """
-    headers = store.bookings.groupBy("booking_id").agg(F.min("created_at").alias("_claim_time"))
+    headers = _fixed(store.bookings.groupBy("booking_id").agg(F.min("created_at").alias("_claim_time")))
     starts = store.showtimes.select("showtime_id", (F.unix_micros("starts_at") / 1000).cast("long")
                                     .alias("_starts_ms"))
     rows = (sales.join(headers, "booking_id", "left").join(starts, "showtime_id", "left")
@@ -122,8 +131,8 @@ def validate_stream(requests: DataFrame, store: Store) -> DataFrame:
     """
     shows = store.showtimes.select("showtime_id", "auditorium_id", "starts_at", "price_standard",
                                    "price_premium")
-    room_types = store.seats.groupBy("auditorium_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("seat_id", "seat_type"))).alias("types"))
+    room_types = _fixed(store.seats.groupBy("auditorium_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("seat_id", "seat_type"))).alias("types")))
     r = requests.join(shows, "showtime_id", "left").join(room_types, "auditorium_id", "left")
     empty = lambda c: F.col(c).isNull() | (F.col(c) == "")
     bad_body = (F.col("showtime_id").isNull() | F.col("seat_ids").isNull()
@@ -257,7 +266,7 @@ def _admit_group(key, batches, state):
 
 def admission_stream(requests: DataFrame, store: Store, lateness: str = REQUEST_LATENESS) -> DataFrame:
     """Decisions (and what to append) for requests as they arrive."""
-    sold = store.booking_seats.groupBy("showtime_id").agg(F.collect_set("seat_id").alias("sold_seats"))
+    sold = _fixed(store.booking_seats.groupBy("showtime_id").agg(F.collect_set("seat_id").alias("sold_seats")))
     # Only the request's own seats that are already sold travel on to the state operator.
     judged = (validate_stream(requests.withWatermark("requested_at", lateness), store)
               .join(sold, "showtime_id", "left")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.operators.gold import rooms
-from marquee.session import run_folder, use_utc
+from marquee.session import durable, run_folder, use_utc
 from marquee.sources.store import Store
 from marquee.streaming.sources import changelog_writer, latest_rows, stream_table
 
@@ -79,7 +79,13 @@ def start_live_theater_revenue(spark: SparkSession, source_dir: str, sink: str,
                                available_now: bool = True,
                                max_files_per_trigger: int | None = None) -> StreamingQuery:
     sales = stream_table(spark, source_dir, "booking_seats", max_files_per_trigger)
-    df = live_theater_revenue_stream(sales, Store.read(spark, source_dir))
+    store = Store.read(spark, source_dir)
+    # The schedule is fixed reference data: join it once, not in every micro-batch.
+    schedule = durable(store.showtimes.join(store.auditoriums.select("auditorium_id", "theater_id")
+                                            .join(store.theaters.select("theater_id"), "theater_id"),
+                                            "auditorium_id"))
+    df = live_theater_revenue_stream(sales, store.with_tables(showtimes=schedule.select(
+        *store.showtimes.columns)))
     return _start(df, sink, checkpoint, available_now)
 
 

@@ -21,8 +21,6 @@ from marquee.operators.sales import distinct_seat_rows
 from marquee.session import use_utc
 from marquee.sources.store import SCHEMAS, STORE_TABLES, Store
 
-SHOWTIME_COLUMNS = ["showtime_id", "movie_id", "auditorium_id", "starts_at", "price_standard",
-                    "price_premium"]
 BOOKING_COLUMNS = SCHEMAS["bookings"].fieldNames()
 SEAT_SALE_COLUMNS = SCHEMAS["booking_seats"].fieldNames()
 

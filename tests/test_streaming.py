@@ -1,7 +1,6 @@
 """Streaming jobs: final results equal the batch answers, across batches and restarts."""
 
 import os
-import time
 
 import pyarrow.parquet as pq
 import pytest

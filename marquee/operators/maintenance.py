@@ -22,7 +22,6 @@ from marquee.session import use_utc
 from marquee.sources.store import SCHEMAS, STORE_TABLES, Store
 
 BOOKING_COLUMNS = SCHEMAS["bookings"].fieldNames()
-SEAT_SALE_COLUMNS = SCHEMAS["booking_seats"].fieldNames()
 
 
 def _store(spark: SparkSession, source_dir: str) -> Store:

@@ -110,6 +110,7 @@ def build_lowest_occupancy_theater(demand: DataFrame) -> DataFrame:
 
 
 def lowest_occupancy_theater(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
+    """The theater with the lowest settled occupancy and each movie's occupancy there."""
     return build_lowest_occupancy_theater(
         build_demand(build_showtime_occupancy(_store(spark, source_dir), as_of)))
 

@@ -199,3 +199,26 @@ def test_audit_job_writes_inventory_and_quarantine(spark, scratch_dir):
     quarantine = spark.read.parquet(os.path.join(target, "quarantine"))
     flagged = {r.rule for r in quarantine.select("rule").distinct().collect()}
     assert {"booking_seats_pk", "seat_booking_header", "bookings_cancelled_at"} <= flagged
+
+
+def test_jobs_chain_load_changes_and_gold(spark, scratch_dir):
+    source = data_dir("sf0.01")
+    clean = os.path.join(scratch_dir, "clean")
+    store_jobs.run_load_booking_store(spark, source, clean)
+    changed = os.path.join(scratch_dir, "changed")
+    os.makedirs(changed)
+    for t in ("movies", "theaters", "auditoriums", "seats", "bookings", "booking_seats"):
+        os.symlink(os.path.join(clean, f"{t}.parquet"), os.path.join(changed, f"{t}.parquet"))
+    os.symlink(os.path.join(source, "showtime_changes.parquet"), os.path.join(changed, "showtime_changes.parquet"))
+    os.makedirs(os.path.join(scratch_dir, "old"))
+    os.symlink(os.path.join(clean, "showtimes.parquet"), os.path.join(scratch_dir, "old", "showtimes.parquet"))
+    os.symlink(os.path.join(source, "showtime_changes.parquet"),
+               os.path.join(scratch_dir, "old", "showtime_changes.parquet"))
+    store_jobs.run_apply_showtime_changes(spark, os.path.join(scratch_dir, "old"),
+                                          os.path.join(changed, "showtimes.parquet"))
+    expected = m.build_apply_showtime_changes(spark.read.parquet(os.path.join(clean, "showtimes.parquet")),
+                                              Store.read(spark, source).showtime_changes)
+    assert rows_of(spark.read.parquet(os.path.join(changed, "showtimes.parquet"))) == rows_of(expected)
+    paths = gold_refresh.run(spark, changed, os.path.join(scratch_dir, "gold"), table_prefix=None)
+    occupancy = spark.read.parquet(paths["showtime_occupancy"])
+    assert occupancy.count() == gold.build_showtime_occupancy(Store.read(spark, changed)).count() > 0

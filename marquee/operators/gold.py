@@ -175,19 +175,19 @@ def build_revenue_by_day(store: Store, as_of=AS_OF) -> DataFrame:
 
 
 def showtime_occupancy(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
-    """Gold showtime occupancy computed from the store under ``source_dir``."""
+    """One row per showtime: capacity, seats sold, revenue, occupancy, sell-out and settled flags."""
     use_utc(spark)
     return build_showtime_occupancy(Store.read(spark, source_dir), as_of)
 
 
 def demand_by_movie_theater_slot(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
-    """Gold demand table computed from the store under ``source_dir``."""
+    """Settled demand per movie, theater and time slot: showtimes, seats, occupancy, sell-outs, revenue."""
     use_utc(spark)
     return build_demand(build_showtime_occupancy(Store.read(spark, source_dir), as_of))
 
 
 def revenue_by_day(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
-    """Gold revenue-by-day table computed from the store under ``source_dir``."""
+    """One row per show date and theater: showtimes, bookings, seats, occupancy and revenue."""
     use_utc(spark)
     return build_revenue_by_day(Store.read(spark, source_dir), as_of)
 

@@ -55,7 +55,7 @@ def start_live_fill(spark: SparkSession, source_dir: str, sink: str, checkpoint:
 
 
 def live_fill(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the live fill counter over all arrived seat sales; its final table."""
+    """Seats sold and revenue per showtime, counted live from arriving seat sales."""
     use_utc(spark)
     run = run_folder(spark, "live_fill")
     _run_to_end(start_live_fill(spark, source_dir, f"{run}/out", f"{run}/state"))

@@ -97,6 +97,52 @@ def durable(df: DataFrame) -> DataFrame:
     return out
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system Spark can reach."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+class Stages:
+    """The intermediate tables of one run, written below the shared checkpoint folder.
+
+    A written table cuts the lineage, so a lost executor re-reads files instead of
+    recomputing the chain, and gives later plans its true size.  ``drop`` removes a
+    table that is no longer read and ``close`` removes all that remain; both touch
+    only folders this object made itself.
+    """
+
+    def __init__(self, spark: SparkSession, job: str) -> None:
+        self.spark = spark
+        self.folder = run_folder(spark, job)
+        self._written: dict[int, tuple[DataFrame, str]] = {}
+        self._count = 0
+
+    def save(self, df: DataFrame) -> DataFrame:
+        self._count += 1
+        path = f"{self.folder}/{self._count}"
+        df.write.parquet(path)
+        out = self.spark.read.schema(df.schema).parquet(path)
+        self._written[id(out)] = (out, path)
+        return out
+
+    def drop(self, *tables: DataFrame) -> None:
+        for table in tables:
+            _, path = self._written.pop(id(table))
+            self._delete(path)
+
+    def close(self, keep: tuple[DataFrame, ...] = ()) -> None:
+        """Remove every table but those in ``keep``, which a returned result still reads."""
+        kept = {id(table) for table in keep}
+        self.drop(*[table for key, (table, _) in self._written.items() if key not in kept])
+        if not self._written and self._count:
+            self._delete(self.folder)
+
+    def _delete(self, path: str) -> None:
+        target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder below the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"

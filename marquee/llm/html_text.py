@@ -26,6 +26,7 @@ au aux avec ce ces dans de elle en est et il ils je la le les leur mais ne nous
 son sont sur un une vous
 al como con del el ella ellos entre esta este la las lo los más no o para pero por que se sin sobre su sus una y
 """.split())
+PUNCTUATION = str.maketrans(dict.fromkeys(".,;:!?\"'()", " "))
 MOST_LINKED = 0.5       # share of characters in links from which a block is navigation
 SHORT_CHARS = 70        # shorter blocks are not judged by their words
 STOP_SHARE_TEXT = 0.15  # share of stop words from which a longer block is running text
@@ -129,8 +130,8 @@ def _decided(block: Block) -> bool | None:
         return False
     if len(block.text) < SHORT_CHARS or block.heading:
         return None
-    words = block.text.lower().split()
-    share = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
+    words = block.text.lower().translate(PUNCTUATION).split()
+    share = sum(map(STOP_WORDS.__contains__, words)) / max(len(words), 1)
     if share >= STOP_SHARE_TEXT:
         return True
     # Markup that names the article outweighs missing stop words, as in lists, code and other languages.

@@ -113,11 +113,10 @@ def mix(documents: DataFrame, stages: Stages, total_share: float = 1.0,
     fits = F.col("start") + F.sum("tokens").over(within) <= F.col("rest")
     cut = (ordered.alias("o").join(last_range.alias("r"), [*_as_list(same("o", "r")), F.col("o.range") == F.col("r.range")])
            .select("o.*", "start").withColumn("fits", fits)
-           .groupBy(*levels, "range").agg(F.max(F.when(F.col("fits"), F.col("place"))).alias("cut"))
-           .withColumn("cut", F.coalesce("cut", F.shiftleft(F.col("range").cast("long"), 64 - RANGE_BITS) - 1)))
+           .groupBy(*levels).agg(F.min(F.when(~F.col("fits"), F.col("place"))).alias("cut")))
     taken = stages.save(leaves.alias("l").join(cut.alias("c"), same("l", "c"), "left").select("l.*", "cut"))
     # Without a range in which the rest runs out, all of the epoch fits.
-    whole = F.coalesce(_order(F.col("epochs"), seed) <= F.col("cut"), F.col("rest") > 0)
+    whole = F.coalesce(_order(F.col("epochs"), seed) < F.col("cut"), F.col("rest") > 0)
     times = F.col("epochs") + whole.cast("int")
     return (documents.select(*[F.col(f"`{c}`") for c in kept]).alias("d").join(taken.alias("l"), same("d", "l"))
             .where(times > 0).select(*[F.col(f"d.`{c}`") for c in kept],

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 WINDOW = 10
 # Bytes of text matched at a time, and characters of the benchmark held by a task at a time.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 BENCHMARK_CHARS = 16 << 20
 
 LOWER = np.arange(256, dtype=np.uint8)

@@ -435,7 +435,8 @@ def build_projected_final_occupancy(occupancy: DataFrame, as_of=AS_OF) -> DataFr
     days_ahead = F.datediff("show_date", F.to_date(ts_literal(as_of))).cast("int")
     share = sold_share(F.col("days_ahead"))
     share_pct = F.round(share * 100).cast("long")
-    projected = F.least(F.lit(100.0), pct(F.col("seats_sold") * 100, F.col("capacity") * share_pct))
+    uncapped = pct(F.col("seats_sold") * 100, F.col("capacity") * share_pct)
+    projected = F.when(uncapped > 100, 100.0).otherwise(uncapped)
     return (occupancy.filter(~F.col("is_settled"))
             .withColumn("days_ahead", days_ahead)
             .select("showtime_id", "starts_at", "days_ahead", "seats_sold", "capacity", "occupancy_pct",

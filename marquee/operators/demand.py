@@ -15,7 +15,8 @@ strongest theater on a weekday.
 
 The expectation for a showtime multiplies its factors; an upcoming showtime
 is further scaled by the share of final sales usually made by its days ahead
-(the lead-time selling curve) and capped at 94%, a settled one at 100%.
+(the lead-time selling curve).  No expectation exceeds a full house, and a
+showtime with a level that no settled showtime had has none.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ from marquee.session import durable, use_utc
 from marquee.sources.store import AS_OF, Store
 
 DIMENSIONS = ("movie_id", "theater_id", "time_slot", "weekend")
-# Upcoming showtimes are never expected to sell out completely.
-MAX_UPCOMING_SHARE = 0.94
+# The fit has converged when a sweep changes no factor by more than this share.
+TOLERANCE = 1e-3
 
 
 def with_weekend(occupancy: DataFrame) -> DataFrame:
@@ -48,11 +49,19 @@ def demand_cells(occupancy: DataFrame) -> DataFrame:
                                       F.count(F.lit(1)).alias("showtimes")))
 
 
-def fit_factors(cells: DataFrame, sweeps: int = 8) -> dict[str, DataFrame]:
-    """Maximum-likelihood factors per level of each dimension (unnormalised)."""
-    cells = durable(cells)
+def _change(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> float:
+    """The largest relative change of any factor."""
+    changes = [before[d].withColumnRenamed("f_" + d, "old").join(after[d], d).select(
+        (F.abs(F.col("f_" + d) - F.col("old")) / F.greatest("old", F.lit(1e-12))).alias("change")) for d in DIMENSIONS]
+    return reduce(DataFrame.unionByName, changes).agg(F.max("change")).first()[0] or 0.0
+
+
+def fit_factors(cells: DataFrame) -> dict[str, DataFrame]:
+    """Maximum-likelihood factors per level of each dimension (unnormalised) of saved ``cells``."""
     factors = {d: cells.select(d).distinct().withColumn("f_" + d, F.lit(1.0)) for d in DIMENSIONS}
-    for _ in range(sweeps):
+    change = float("inf")
+    while change > TOLERANCE:
+        before = dict(factors)
         for d in DIMENSIONS:
             others = [o for o in DIMENSIONS if o != d]
             joined = reduce(lambda df, o: df.join(factors[o], o), others, cells)
@@ -62,6 +71,7 @@ def fit_factors(cells: DataFrame, sweeps: int = 8) -> dict[str, DataFrame]:
             update = joined.groupBy(d).agg(
                 (F.sum("sold") / F.sum(exposure)).alias("f_" + d))
             factors[d] = durable(update.fillna(0.0, ["f_" + d]))
+        change = _change(before, factors)
     return factors
 
 
@@ -82,10 +92,10 @@ def normalise(factors: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return out
 
 
-def build_fit_demand_factors(occupancy: DataFrame, sweeps: int = 8) -> DataFrame:
+def build_fit_demand_factors(occupancy: DataFrame) -> DataFrame:
     """One row per dimension level: its factor and the settled sales behind it."""
-    cells = demand_cells(occupancy)
-    factors = normalise(fit_factors(cells, sweeps))
+    cells = durable(demand_cells(occupancy))
+    factors = normalise(fit_factors(cells))
     parts = []
     for d in DIMENSIONS:
         support = cells.groupBy(d).agg(F.sum("showtimes").alias("showtimes"),
@@ -111,12 +121,12 @@ def build_demand_expectation(occupancy: DataFrame, factors: DataFrame, as_of=AS_
     final = F.col("f_movie_id") * F.col("f_theater_id") * F.col("f_time_slot") * F.col("f_weekend")
     days_ahead = F.datediff("show_date", F.to_date(ts_literal(as_of)))
     lead = F.when(F.col("is_settled"), F.lit(1.0)).otherwise(sold_share(days_ahead))
-    expected = F.when(F.col("is_settled"), F.least(final, F.lit(1.0))).otherwise(
-        F.least(final * lead, F.lit(MAX_UPCOMING_SHARE)))
+    at_most_full = lambda share: F.when(share > 1, 1.0).otherwise(share)
+    expected = at_most_full(final * lead)
     return rows.select(
         "showtime_id", "movie_id", "theater_id", "time_slot", F.col("weekend") == "weekend",
         "is_settled", F.when(~F.col("is_settled"), days_ahead).cast("int").alias("days_ahead"),
-        F.round(100 * F.least(final, F.lit(1.0)), 1).alias("expected_final_pct"),
+        F.round(100 * at_most_full(final), 1).alias("expected_final_pct"),
         lead.alias("lead_share"),
         F.round(100 * expected, 1).alias("expected_pct"),
         "occupancy_pct",

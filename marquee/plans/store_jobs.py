@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import audit, maintenance
-from marquee.plans.publish import publish
+from marquee.plans.publish import overlaps, publish, same_form
 from marquee.session import checkpoint_root, durable, use_utc
 from marquee.sources.store import STORE_TABLES, Store, table_path
 
@@ -24,6 +24,8 @@ def run_load_booking_store(spark: SparkSession, source_dir: str, target_dir: str
     store folder itself), the dropped rows with their rule to ``quarantine``,
     and returns rows read and written per table.
     """
+    if overlaps(target_dir, {same_form(source_dir)}):
+        raise ValueError(f"{target_dir} holds the exports this load reads; write to a new location instead")
     use_utc(spark)
     checkpoint_root(spark)
     store = Store.read(spark, source_dir)

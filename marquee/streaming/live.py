@@ -4,8 +4,8 @@ Each job has a ``start_*`` function that starts the streaming query (any
 trigger, restartable from its checkpoint) and a function of
 ``(spark, source_dir)`` that runs it over everything available, then returns
 the final result table.  Counters are streaming aggregations in update mode
-written to an idempotent per-batch changelog; windowed rates keep state only
-for windows the watermark has not passed.
+written to an idempotent per-batch changelog.  Rows count however late they
+arrive, so no stream has a watermark; the keys seen stay in RocksDB state.
 """
 
 from __future__ import annotations
@@ -19,10 +19,6 @@ from marquee.session import durable, run_folder, use_utc
 from marquee.sources.store import Store
 from marquee.streaming.sources import changelog_writer, latest_rows, stream_table
 
-# How far behind the newest event an event may arrive and still count.
-BOOKING_LATENESS = "1 day"
-REQUEST_LATENESS = "12 hours"
-
 
 def _start(df: DataFrame, sink: str, checkpoint: str, available_now: bool, mode: str = "update",
            processing_time: str | None = None) -> StreamingQuery:
@@ -99,10 +95,9 @@ def live_theater_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- Bookings per hour of event time ----------------------------------------------------
 
-def hourly_sales_stream(bookings: DataFrame, lateness: str = BOOKING_LATENESS) -> DataFrame:
+def hourly_sales_stream(bookings: DataFrame) -> DataFrame:
     """Distinct bookings and their amount per UTC hour of created_at."""
-    return (bookings.withWatermark("created_at", lateness)
-            .dropDuplicates(["booking_id", "created_at"])
+    return (bookings.dropDuplicates(["booking_id"])
             .groupBy(F.window("created_at", "1 hour")).agg(
                 F.count(F.lit(1)).alias("bookings"),
                 F.sum("total_amount").cast("decimal(20,2)").alias("amount"))
@@ -111,10 +106,9 @@ def hourly_sales_stream(bookings: DataFrame, lateness: str = BOOKING_LATENESS) -
 
 
 def start_hourly_sales(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
-                       available_now: bool = True, max_files_per_trigger: int | None = None,
-                       lateness: str = BOOKING_LATENESS) -> StreamingQuery:
+                       available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     bookings = stream_table(spark, source_dir, "bookings", max_files_per_trigger)
-    return _start(hourly_sales_stream(bookings, lateness), sink, checkpoint, available_now)
+    return _start(hourly_sales_stream(bookings), sink, checkpoint, available_now)
 
 
 def hourly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -127,20 +121,18 @@ def hourly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- Requests per showtime in ten-minute windows -------------------------------------------
 
-def request_rate_stream(requests: DataFrame, lateness: str = REQUEST_LATENESS) -> DataFrame:
+def request_rate_stream(requests: DataFrame) -> DataFrame:
     return (requests.filter(F.col("showtime_id").isNotNull())
-            .withWatermark("requested_at", lateness)
-            .dropDuplicates(["request_id", "requested_at"])
+            .dropDuplicates(["request_id"])
             .groupBy("showtime_id", F.window("requested_at", "10 minutes"))
             .agg(F.count(F.lit(1)).alias("requests"))
             .select("showtime_id", F.col("window.start").alias("window_start"), "requests"))
 
 
 def start_request_rate(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
-                       available_now: bool = True, max_files_per_trigger: int | None = None,
-                       lateness: str = REQUEST_LATENESS) -> StreamingQuery:
+                       available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     requests = stream_table(spark, source_dir, "booking_requests", max_files_per_trigger)
-    return _start(request_rate_stream(requests, lateness), sink, checkpoint, available_now)
+    return _start(request_rate_stream(requests), sink, checkpoint, available_now)
 
 
 def request_rate_per_showtime(spark: SparkSession, source_dir: str) -> DataFrame:

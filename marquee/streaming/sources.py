@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.session import path_exists
 from marquee.sources.store import read_schema, table_path
 
 
@@ -50,25 +51,16 @@ def latest_rows(spark: SparkSession, location: str, keys: list[str]) -> DataFram
     return latest.select(*keys, *[F.col("v." + c).alias(c) for c in values])
 
 
-def batch_writer(location: str, split=None):
-    """foreachBatch writer for append-only results, idempotent per batch id.
-
-    ``split`` maps a micro-batch to ``{name: DataFrame}``; each part is written
-    to ``location/name/_batch_id=N`` (replaced whole when N is retried).
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        parts = split(batch) if split else {"rows": batch}
-        batch.persist()
-        try:
-            for name, df in parts.items():
-                df.write.mode("overwrite").parquet(f"{location.rstrip('/')}/{name}/_batch_id={batch_id}")
-        finally:
-            batch.unpersist()
-    return write
-
-
 def read_batches(spark: SparkSession, location: str, schema=None) -> DataFrame:
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(location).drop("_batch_id")
+
+
+def earlier_batches(spark: SparkSession, location: str, batch_id: int, schema) -> DataFrame:
+    """Rows written by the micro-batches before ``batch_id``; what a failed try of it left is not read."""
+    if not path_exists(spark, location):
+        return spark.createDataFrame([], schema)
+    folders = spark.read.schema(schema.add("_batch_id", "long")).parquet(location)
+    return folders.filter(F.col("_batch_id") < batch_id).drop("_batch_id")

@@ -1,116 +1,62 @@
-"""Stateful streams: first claim per seat, request validation, live admission.
+"""Streams that remember: first claim per seat, request validation, live admission.
 
-State is kept per showtime (``applyInPandasWithState``): the seats already
-claimed or sold — bounded by the room — plus, for admission, the number of
-accepted requests and the highest request_id decided.  Requests are decided
-in request_id order inside each micro-batch and after every earlier batch,
-so the result does not depend on how the stream is cut into batches; a
-retried copy (same request_id) is recognised by the state and decided once.
-A showtime's state is dropped by an event-time timeout once the watermark
-passes its start, after which no request for it can be valid.
+What has been decided is kept in the tables these streams write, in one folder per
+micro-batch on shared storage.  Each micro-batch leaves out what earlier ones decided and
+applies the batch rules to the rest.  So a row counts however late it arrives, a repeated
+row is decided once, and a retried micro-batch replaces its own folder.
 """
 
 from __future__ import annotations
 
-import sys
-import uuid
+from copy import deepcopy
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from marquee.operators.admission import (ALREADY_STARTED, BOOKING_NAMESPACE, DUPLICATE_SEATS, MAX_SEATS,
-                                         NOT_IN_ROOM, OUTPUT_COLUMNS, SEATS_TAKEN, SHOWTIME_NOT_FOUND)
-from marquee.session import durable, run_folder, use_utc
+from marquee.operators.admission import OUTPUT_COLUMNS, build_admit_bookings, build_validation
+from marquee.operators.maintenance import build_dedupe_request_retries
+from marquee.plans.admission_job import accepted_rows
+from marquee.session import run_folder, use_utc
 from marquee.sources.store import SCHEMAS, Store
-from marquee.streaming.live import REQUEST_LATENESS, _run_to_end
-from marquee.streaming.sources import batch_writer, read_batches, stream_table
-
-CLAIM_LATENESS = "2 days"
-
-# The per-showtime functions below run in Python workers; ship them with the
-# job rather than requiring this package to be installed on every executor.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from marquee.streaming.live import _run_to_end
+from marquee.streaming.sources import earlier_batches, read_batches, stream_table
 
 SEAT_SALE_COLUMNS = SCHEMAS["booking_seats"].fieldNames()
+QUARANTINE_COLUMNS = ["request_id", "requested_at", "showtime_id", "outcome", "detail"]
+DECIDED = T.StructType().add("request_id", "long").add("showtime_id", "string").add("outcome", "string")
 
 
-def _fixed(lookup: DataFrame) -> DataFrame:
-    """Materialise a lookup derived from fixed reference data once, when the stream starts.
-
-    The static side of a stream-static join is re-evaluated in every
-    micro-batch; a lookup that aggregates whole tables is written once instead.
-    """
-    return durable(lookup)
-
+def _start(spark: SparkSession, rows: DataFrame, decide, sink: str, checkpoint: str, available_now: bool,
+           processing_time: str | None) -> StreamingQuery:
+    """Runs ``decide(arrived, batch_id)`` on each micro-batch, once it is written below the sink."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        arrived = f"{sink}/arrived/_batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(arrived)
+        for name, df in decide(spark.read.schema(batch.schema).parquet(arrived), batch_id):
+            df.write.mode("overwrite").parquet(f"{sink}/{name}/_batch_id={batch_id}")
 
-def _trigger(writer, available_now: bool, processing_time: str | None):
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now
-            else writer.trigger(processingTime=processing_time or "1 minute"))
-
-
-def _timeout_at(state, starts_ms) -> None:
-    """Expire the state when the watermark passes the show's start."""
-    if starts_ms is None or pd.isna(starts_ms):
-        return
-    watermark = state.getCurrentWatermarkMs()
-    state.setTimeoutTimestamp(max(int(starts_ms), int(watermark) + 1))
+            else writer.trigger(processingTime=processing_time or "1 minute")).start()
 
 
 # --- First claim per showtime seat ---------------------------------------------------
 
-CLAIM_STATE = T.StructType([T.StructField("claimed", T.StringType())])
-CLAIM_OUTPUT = T.StructType([T.StructField(c, SCHEMAS["booking_seats"][c].dataType) for c in SEAT_SALE_COLUMNS])
-
-
-def _first_claims(key, batches, state):
-    if state.hasTimedOut:
-        state.remove()
-        return
-    claimed = set(state.get[0].split("\n")) if state.exists and state.get[0] else set()
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["_t", "_f", "_i"], kind="stable")
-    keep = []
-    for idx, seat in zip(rows.index, rows["seat_id"]):
-        if seat not in claimed:
-            claimed.add(seat)
-            keep.append(idx)
-    state.update(("\n".join(sorted(x for x in claimed if x is not None)),))
-    _timeout_at(state, rows["_starts_ms"].iloc[0])
-    if keep:
-        yield rows.loc[keep, SEAT_SALE_COLUMNS]
-
-
-def seat_claim_stream(sales: DataFrame, store: Store, lateness: str = CLAIM_LATENESS) -> DataFrame:
-    """Keep a seat sale only if no earlier one (stored order) claimed that showtime seat.
-
-    The event time of a claim is its booking's creation time (from the
-    headers); the state of a showtime expires once that clock passes its start.
-    """
-    headers = _fixed(store.bookings.groupBy("booking_id").agg(F.min("created_at").alias("_claim_time")))
-    starts = store.showtimes.select("showtime_id", (F.unix_micros("starts_at") / 1000).cast("long")
-                                    .alias("_starts_ms"))
-    rows = (sales.join(headers, "booking_id", "left").join(starts, "showtime_id", "left")
-            .select(*SEAT_SALE_COLUMNS, "_claim_time", "_starts_ms",
-                    F.col("_order.t").cast("long").alias("_t"), F.col("_order.f").alias("_f"),
-                    F.col("_order.i").alias("_i"))
-            .withWatermark("_claim_time", lateness))
-    return rows.groupBy("showtime_id").applyInPandasWithState(
-        _first_claims, CLAIM_OUTPUT, CLAIM_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-
-
 def start_seat_claim_dedup(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
                            available_now: bool = True, max_files_per_trigger: int | None = None,
                            processing_time: str | None = None) -> StreamingQuery:
+    """Keep a seat sale only if no earlier one, in stored order, claimed that showtime seat."""
+    seat = ["showtime_id", "seat_id"]
+
+    def first_claims(sales: DataFrame, batch_id: int):
+        held = earlier_batches(spark, f"{sink}/rows", batch_id, deepcopy(SCHEMAS["booking_seats"]))
+        first = sales.groupBy(*seat).agg(F.min(F.struct("_order", F.struct(*SEAT_SALE_COLUMNS).alias("row"))).alias("first"))
+        yield "rows", first.join(held.select(*seat), seat, "left_anti").select("first.row.*")
+
     sales = stream_table(spark, source_dir, "booking_seats", max_files_per_trigger, with_position=True)
-    df = seat_claim_stream(sales, Store.read(spark, source_dir))
-    writer = df.writeStream.outputMode("append").foreachBatch(batch_writer(sink)).option(
-        "checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, processing_time).start()
+    return _start(spark, sales, first_claims, sink, checkpoint, available_now, processing_time)
 
 
 def stream_seat_claim_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -123,66 +69,28 @@ def stream_seat_claim_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- Validation of arriving requests -------------------------------------------------------
 
-def validate_stream(requests: DataFrame, store: Store) -> DataFrame:
-    """Validation checks of the booking decision as stateless stream-static joins.
-
-    Adds ``outcome`` (null when valid), ``detail``, ``auditorium_id``,
-    ``starts_ms`` and ``seats`` (seat id and price in request order).
-    """
-    shows = store.showtimes.select("showtime_id", "auditorium_id", "starts_at", "price_standard",
-                                   "price_premium")
-    room_types = _fixed(store.seats.groupBy("auditorium_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("seat_id", "seat_type"))).alias("types")))
-    r = requests.join(shows, "showtime_id", "left").join(room_types, "auditorium_id", "left")
-    empty = lambda c: F.col(c).isNull() | (F.col(c) == "")
-    bad_body = (F.col("showtime_id").isNull() | F.col("seat_ids").isNull()
-                | F.exists("seat_ids", lambda x: x.isNull())
-                | (F.size("seat_ids") < 1) | (F.size("seat_ids") > MAX_SEATS)
-                | F.col("customer").isNull() | empty("customer.name") | empty("customer.email"))
-    outside = F.filter("seat_ids", lambda x: F.element_at(F.col("types"), x).isNull())
-    outcome = (F.when(bad_body, F.lit("invalid_body"))
-               .when(F.col("auditorium_id").isNull(), F.lit("showtime_not_found"))
-               .when(F.col("starts_at") <= F.col("requested_at"), F.lit("already_started"))
-               .when(F.size(F.array_distinct("seat_ids")) != F.size("seat_ids"), F.lit("duplicate_seats"))
-               .when(F.size(outside) > 0, F.lit("seats_not_in_room")))
-    detail = (F.when(F.col("outcome") == "showtime_not_found", F.lit(SHOWTIME_NOT_FOUND))
-              .when(F.col("outcome") == "already_started", F.lit(ALREADY_STARTED))
-              .when(F.col("outcome") == "duplicate_seats", F.lit(DUPLICATE_SEATS))
-              .when(F.col("outcome") == "seats_not_in_room",
-                    F.concat(F.lit(NOT_IN_ROOM), F.array_join(outside, ", "))))
-    price = lambda x: F.when(F.element_at(F.col("types"), x) == "premium", F.col("price_premium")) \
-        .otherwise(F.col("price_standard"))
-    return (r.withColumn("outcome", outcome).withColumn("detail", detail)
-            .withColumn("seats", F.when(F.col("outcome").isNull(), F.transform(
-                "seat_ids", lambda x: F.struct(x.alias("seat_id"), price(x).alias("price")))))
-            .withColumn("starts_ms", (F.unix_micros("starts_at") / 1000).cast("long"))
-            .drop("types"))
-
-
-QUARANTINE_COLUMNS = ["request_id", "requested_at", "showtime_id", "outcome", "detail"]
-
-
 def start_request_validation(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
                              available_now: bool = True, max_files_per_trigger: int | None = None,
                              processing_time: str | None = None) -> StreamingQuery:
     """Quarantine invalid requests with their reason; forward the valid ones.
 
     Writes ``sink/quarantine`` and ``sink/valid`` (the valid requests as they
-    arrived, for admission).  A retried copy is judged once (deduplicated on
-    request_id within the lateness watermark).
+    arrived, for admission).  A request_id is judged once.
     """
-    requests = stream_table(spark, source_dir, "booking_requests", max_files_per_trigger)
-    judged = validate_stream(requests.withWatermark("requested_at", REQUEST_LATENESS)
-                             .dropDuplicates(["request_id", "requested_at"]), Store.read(spark, source_dir))
-    stored = SCHEMAS["booking_requests"].fieldNames()
+    store = Store.read(spark, source_dir)
+    only_id = lambda: T.StructType().add("request_id", "long")
+
+    def judge(requests: DataFrame, batch_id: int):
+        new = build_dedupe_request_retries(requests).drop("copies")
+        for name in ("quarantine", "valid"):
+            new = new.join(earlier_batches(spark, f"{sink}/{name}", batch_id, only_id()), "request_id", "left_anti")
+        judged = build_validation(new, store)
+        yield "quarantine", judged.filter(F.col("outcome").isNotNull()).select(*QUARANTINE_COLUMNS)
+        yield "valid", (new.join(judged.filter(F.col("outcome").isNull()), "request_id", "left_semi")
+                        .select(*SCHEMAS["booking_requests"].fieldNames()))
 
-    def split(batch: DataFrame) -> dict[str, DataFrame]:
-        return {"quarantine": batch.filter(F.col("outcome").isNotNull()).select(*QUARANTINE_COLUMNS),
-                "valid": batch.filter(F.col("outcome").isNull()).select(*stored)}
-
-    writer = judged.writeStream.outputMode("append").foreachBatch(batch_writer(sink, split)).option(
-        "checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, processing_time).start()
+    requests = stream_table(spark, source_dir, "booking_requests", max_files_per_trigger)
+    return _start(spark, requests, judge, sink, checkpoint, available_now, processing_time)
 
 
 def stream_request_validation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -195,109 +103,26 @@ def stream_request_validation(spark: SparkSession, source_dir: str) -> DataFrame
 
 # --- Live admission -------------------------------------------------------------------------
 
-ADMISSION_STATE = T.StructType([
-    T.StructField("max_request_id", T.LongType()),
-    T.StructField("accepted", T.LongType()),
-    T.StructField("taken", T.StringType()),
-])
-SEAT_PRICE = T.StructType([T.StructField("seat_id", T.StringType()),
-                           T.StructField("price", T.DecimalType(8, 2))])
-ADMISSION_OUTPUT = T.StructType([
-    T.StructField("request_id", T.LongType()),
-    T.StructField("showtime_id", T.StringType()),
-    T.StructField("outcome", T.StringType()),
-    T.StructField("detail", T.StringType()),
-    T.StructField("taken_seat_ids", T.ArrayType(T.StringType())),
-    T.StructField("booking_id", T.StringType()),
-    T.StructField("seats_booked", T.IntegerType()),
-    T.StructField("total_amount", T.DecimalType(10, 2)),
-    T.StructField("requested_at", T.TimestampType()),
-    T.StructField("customer_name", T.StringType()),
-    T.StructField("customer_email", T.StringType()),
-    T.StructField("auditorium_id", T.StringType()),
-    T.StructField("seats", T.ArrayType(SEAT_PRICE)),
-])
-_NAMESPACE = uuid.UUID(BOOKING_NAMESPACE)
-
-
-def _admit_group(key, batches, state):
-    if state.hasTimedOut:
-        state.remove()
-        return
-    if state.exists:
-        max_id, accepted, taken_text = state.get
-        taken = set(taken_text.split("\n")) if taken_text else set()
-    else:
-        max_id, accepted, taken = -1, 0, set()
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("request_id", kind="stable")
-    rows = rows.drop_duplicates("request_id")
-    rows = rows[rows["request_id"] > max_id]
-    out = []
-    for r in rows.itertuples(index=False):
-        rec = {c: None for c in ADMISSION_OUTPUT.fieldNames()}
-        rec.update(request_id=r.request_id, showtime_id=r.showtime_id, requested_at=r.requested_at,
-                   customer_name=r.customer_name, customer_email=r.customer_email,
-                   auditorium_id=r.auditorium_id)
-        if r.outcome is not None and not pd.isna(r.outcome):
-            rec.update(outcome=r.outcome, detail=None if pd.isna(r.detail) else r.detail)
-        else:
-            ids = [s["seat_id"] for s in r.seats]
-            sold = set(r.sold) if r.sold is not None and not isinstance(r.sold, float) else set()
-            clash = sorted((set(ids) & taken) | sold)
-            if clash:
-                rec.update(outcome="seats_taken", detail=SEATS_TAKEN, taken_seat_ids=clash)
-            else:
-                prices = [s["price"] for s in r.seats]
-                total = None if any(p is None for p in prices) else sum(prices)
-                rec.update(outcome="accepted",
-                           booking_id=str(uuid.uuid5(_NAMESPACE, f"{r.showtime_id}:{accepted}")),
-                           seats_booked=len(ids), total_amount=total, seats=[dict(s) for s in r.seats])
-                accepted += 1
-                taken.update(ids)
-        out.append(rec)
-    if len(rows):
-        max_id = max(max_id, int(rows["request_id"].max()))
-    state.update((max_id, accepted, "\n".join(sorted(taken))))
-    if len(rows):
-        _timeout_at(state, rows["starts_ms"].iloc[0])
-    if out:
-        yield pd.DataFrame(out, columns=ADMISSION_OUTPUT.fieldNames())
-
-
-def admission_stream(requests: DataFrame, store: Store, lateness: str = REQUEST_LATENESS) -> DataFrame:
-    """Decisions (and what to append) for requests as they arrive."""
-    sold = _fixed(store.booking_seats.groupBy("showtime_id").agg(F.collect_set("seat_id").alias("sold_seats")))
-    # Only the request's own seats that are already sold travel on to the state operator.
-    judged = (validate_stream(requests.withWatermark("requested_at", lateness), store)
-              .join(sold, "showtime_id", "left")
-              .withColumn("sold", F.array_intersect("seat_ids", F.coalesce("sold_seats", F.array())))
-              .select("request_id", "showtime_id", "requested_at", "outcome", "detail", "seats", "sold",
-                      "auditorium_id", "starts_ms", F.col("customer.name").alias("customer_name"),
-                      F.col("customer.email").alias("customer_email")))
-    return judged.groupBy("showtime_id").applyInPandasWithState(
-        _admit_group, ADMISSION_OUTPUT, ADMISSION_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def _admission_split(batch: DataFrame) -> dict[str, DataFrame]:
-    accepted = batch.filter(F.col("outcome") == "accepted")
-    headers = accepted.select(
-        "booking_id", "showtime_id", "customer_name", "customer_email", F.lit("CONFIRMED").alias("status"),
-        "total_amount", F.col("requested_at").alias("created_at"),
-        F.lit(None).cast("timestamp").alias("cancelled_at"))
-    seats = accepted.select("booking_id", "showtime_id", "auditorium_id", F.explode("seats").alias("x")).select(
-        "booking_id", F.col("x.seat_id").alias("seat_id"), "showtime_id", "auditorium_id",
-        F.col("x.price").alias("price"))
-    return {"decisions": batch.select(*OUTPUT_COLUMNS), "bookings": headers, "booking_seats": seats}
-
-
 def start_stream_admission(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
                            available_now: bool = True, max_files_per_trigger: int | None = None,
                            processing_time: str | None = None) -> StreamingQuery:
+    """Decide requests as they arrive; write decisions and the accepted headers and seats."""
+    store = Store.read(spark, source_dir)
+
+    def decide(requests: DataFrame, batch_id: int):
+        decided = earlier_batches(spark, f"{sink}/decisions", batch_id, deepcopy(DECIDED))
+        sold = earlier_batches(spark, f"{sink}/booking_seats", batch_id, deepcopy(SCHEMAS["booking_seats"]))
+        new = requests.join(decided, "request_id", "left_anti")
+        accepted = decided.filter("outcome = 'accepted'").groupBy("showtime_id").agg(F.count(F.lit(1)).alias("accepted"))
+        now = store.with_tables(booking_seats=store.booking_seats.unionByName(sold))
+        yield "decisions", build_admit_bookings(new, now, accepted_before=accepted).select(*OUTPUT_COLUMNS)
+        written = spark.read.parquet(f"{sink}/decisions/_batch_id={batch_id}")
+        headers, seats = accepted_rows(written, new, store)
+        yield "bookings", headers
+        yield "booking_seats", seats
+
     requests = stream_table(spark, source_dir, "booking_requests", max_files_per_trigger)
-    df = admission_stream(requests, Store.read(spark, source_dir))
-    writer = df.writeStream.outputMode("append").foreachBatch(batch_writer(sink, _admission_split)).option(
-        "checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, processing_time).start()
+    return _start(spark, requests, decide, sink, checkpoint, available_now, processing_time)
 
 
 def stream_booking_admission(spark: SparkSession, source_dir: str) -> DataFrame:

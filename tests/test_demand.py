@@ -13,10 +13,10 @@ from marquee.operators.gold import build_showtime_occupancy
 from marquee.sources.store import Store
 
 # Made-up factors, planted in made-up showtimes for the round trip.
-MOVIES = {"m1": 0.9, "m2": 0.5, "m3": 0.2}
-THEATERS = {"t1": 1.0, "t2": 0.8}
-SLOTS = {"matinee": 0.45, "evening": 1.0, "late": 0.55}
-WEEKEND = 1.25
+MOVIES = {"m1": 0.62, "m2": 0.37, "m3": 0.11}
+THEATERS = {"t1": 1.0, "t2": 0.71}
+SLOTS = {"matinee": 0.33, "evening": 1.0, "late": 0.68}
+WEEKEND = 1.4
 HOUR = {"matinee": 11, "evening": 19, "late": 22}
 
 
@@ -37,7 +37,7 @@ def test_round_trip_recovers_planted_factors(spark):
     weekend_rows = [(m, t, s, st.replace(day=9), cap, round(sold * WEEKEND), True)
                     for m, t, s, st, cap, sold, _ in rows if st.day == 4]
     occ = occ.unionByName(spark.createDataFrame(weekend_rows, occ.schema))
-    got = {(r.dimension, r.level): r.factor for r in demand.build_fit_demand_factors(occ, sweeps=4).collect()}
+    got = {(r.dimension, r.level): r.factor for r in demand.build_fit_demand_factors(occ).collect()}
     expected = {**{("movie", k): v for k, v in MOVIES.items()}, **{("theater", k): v for k, v in THEATERS.items()},
                 **{("time_slot", k): v for k, v in SLOTS.items()},
                 ("weekend", "weekday"): 1.0, ("weekend", "weekend"): WEEKEND}
@@ -60,7 +60,7 @@ def test_fitted_model_predicts_held_out_shows(spark):
     settled = occ.filter("is_settled AND capacity > 0")
     hashed = F.abs(F.hash("showtime_id")) % 5
     train, test = settled.filter(hashed != 0), settled.filter(hashed == 0)
-    factors = demand.build_fit_demand_factors(train, sweeps=8)
+    factors = demand.build_fit_demand_factors(train)
     scored = demand.build_demand_expectation(test, factors).filter("expected_final_pct IS NOT NULL")
     pairs = scored.join(test.select("showtime_id", "seats_sold", "capacity"), "showtime_id").select(
         "seats_sold", (F.col("capacity") * F.col("expected_final_pct") / 100).alias("mu"), "capacity").collect()

@@ -62,6 +62,13 @@ def test_gold_refresh_job_writes_commented_tables(spark, scratch_dir):
     assert detail.get("Comment") == gold.REVENUE_BY_DAY_COMMENT
     comments = {r.col_name: r.comment for r in spark.sql("DESCRIBE TABLE t_gold_demand_by_movie_theater_slot").collect()}
     assert comments["occupancy_pct"] == gold.DEMAND_COLUMNS["occupancy_pct"]
+    dated = {r.col_name: r.comment for r in spark.sql("DESCRIBE TABLE t_gold_showtime_occupancy").collect()}
+    assert all(dated[c] == text for c, text in gold.SHOWTIME_OCCUPANCY_COLUMNS.items())
+
+
+def test_load_refuses_to_replace_its_own_exports(spark, scratch_dir):
+    with pytest.raises(ValueError, match="new location"):
+        store_jobs.run_load_booking_store(spark, scratch_dir, scratch_dir + "/")
 
 
 def test_load_job_writes_a_store_that_breaks_no_rule(spark, scratch_dir):

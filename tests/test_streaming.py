@@ -114,37 +114,25 @@ def test_seat_claims_keep_first_in_stored_order(spark, scratch_dir):
     assert rows_of(got) == sorted(keep, key=lambda row: tuple((x is None, str(x)) for x in row))
 
 
-def test_admission_state_of_a_started_show_is_dropped(spark, scratch_dir):
-    import datetime as dt
-
-    import pyarrow as pa
-
-    from marquee.sources.store import read_schema
-    source = os.path.join(scratch_dir, "src")
-    os.makedirs(os.path.join(source, "booking_requests.parquet"))
-    utc = dt.timezone.utc
-    early, late = dt.datetime(2026, 6, 1, 19, tzinfo=utc), dt.datetime(2026, 6, 9, 19, tzinfo=utc)
-    spark.createDataFrame([("s-early", "m1", "r1", early, None, None), ("s-late", "m1", "r1", late, None, None)],
-                          read_schema("showtimes")).write.parquet(os.path.join(source, "showtimes.parquet"))
-    spark.createDataFrame([("r1-A01", "r1", "A", 1, "standard"), ("r1-A02", "r1", "A", 2, "standard")],
-                          read_schema("seats")).write.parquet(os.path.join(source, "seats.parquet"))
-    spark.createDataFrame([], read_schema("booking_seats")).write.parquet(os.path.join(source, "booking_seats.parquet"))
-    # Made-up requests: two for the early show, then, days later, one for the late show.
-    batches = [[(1, early - dt.timedelta(days=1), "s-early", ["r1-A01"]),
-                (2, early - dt.timedelta(days=1), "s-early", ["r1-A01"])],
-               [(3, late - dt.timedelta(days=1), "s-late", ["r1-A02"])],
-               [(4, late - dt.timedelta(hours=1), "s-late", ["r1-A01"])]]
+def test_late_and_repeated_requests_are_decided_once(spark, scratch_dir):
+    """Rows of the odd tables lie weeks out of order; a restart in between changes nothing."""
+    source, paths = _stream_store(scratch_dir, "booking_requests", parts=3, folder="odd")
     sink, state = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "state")
-    counts = []
-    for k, rows in enumerate(batches):
-        full = [(i, t, s, ids, ("Ann", "ann@x.io"), "web") for i, t, s, ids in rows]
-        spark.createDataFrame(full, read_schema("booking_requests")).coalesce(1).write.mode("append").parquet(
-            os.path.join(source, "booking_requests.parquet"))
-        query = stateful.start_stream_admission(spark, source, sink, state)
-        query.awaitTermination()
-        counts.append(sum(op["numRowsTotal"] for p in query.recentProgress for op in p["stateOperators"]
-                          if p["numInputRows"] > 0) if query.recentProgress else None)
-    decisions = {r.request_id: r.outcome for r in
-                 read_batches(spark, os.path.join(sink, "decisions")).collect()}
-    assert decisions == {1: "accepted", 2: "seats_taken", 3: "accepted", 4: "accepted"}
-    assert counts[0] >= 1 and counts[-1] <= 1   # only the late show's state is left
+    _two_runs(stateful.start_stream_admission, spark, source, paths, sink, state)
+    ids = read_batches(spark, os.path.join(sink, "decisions")).select("request_id")
+    expected = Store.read(spark, data_dir("odd")).booking_requests.select("request_id").distinct().count()
+    assert (ids.count(), ids.distinct().count()) == (expected, expected)
+    again = os.path.join(os.path.dirname(paths[0]), "part-900.parquet")   # the first file arrives a second time
+    pq.write_table(pq.read_table(paths[0]), again)
+    stateful.start_stream_admission(spark, source, sink, state).awaitTermination()
+    assert read_batches(spark, os.path.join(sink, "decisions")).count() == expected
+
+
+@pytest.mark.parametrize("table, start, keys, name", [
+    ("bookings", live.start_hourly_sales, ["window_start"], "HOURLY_SALES_SQL"),
+    ("booking_requests", live.start_request_rate, ["showtime_id", "window_start"], "REQUEST_RATE_PER_SHOWTIME_SQL")])
+def test_rates_count_rows_that_arrive_weeks_late(spark, scratch_dir, table, start, keys, name):
+    source, paths = _stream_store(scratch_dir, table, parts=3, folder="odd")
+    sink, state = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "state")
+    _two_runs(start, spark, source, paths, sink, state)
+    assert_same(latest_rows(spark, sink, keys), duck(data_dir("odd")), getattr(live, name))

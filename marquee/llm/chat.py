@@ -50,9 +50,11 @@ def choose_paths(messages: DataFrame, stages: Stages, branches: int = 1) -> Data
         climbs.append(reach)
         next_up = reach.select("tree", F.col("message").alias("above"), F.col("above").alias("further"),
                                F.col("total").alias("more"), F.col("steps").alias("on"))
-        reach = stages.save(reach.join(next_up, ["tree", "above"], "left").select(
-            "tree", "message", F.col("further").alias("above"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-            (F.col("steps") + F.coalesce("on", F.lit(0))).alias("steps")))
+        # Only messages still below their root go on, so long paths cost no more than their own messages.
+        higher = reach.where("above is not null").join(next_up, ["tree", "above"]).select(
+            "tree", "message", F.col("further").alias("above"), (F.col("total") + F.col("more")).alias("total"),
+            (F.col("steps") + F.col("on")).alias("steps"))
+        reach = stages.save(reach.where("above is null").unionByName(higher))
     rank = Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("steps")), F.desc("steps"), "message")
     chosen = (leaves.join(reach.where("above is null"), ["tree", "message"]).withColumn("rank", F.row_number().over(rank))
               .where(F.col("rank") <= branches)

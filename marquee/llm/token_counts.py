@@ -63,7 +63,8 @@ def _count(shared):
 
 def _committed(spark: SparkSession, store: str, kind: str, schema: str) -> DataFrame:
     """Rows of one kind from every committed batch."""
-    paths = [r.path for r in spark.read.schema("path string").parquet(f"{store}/commits/*").collect()]
+    commits = spark.read.schema("path string").option("recursiveFileLookup", "true").parquet(f"{store}/commits")
+    paths = [r.path for r in commits.collect()]
     return spark.read.schema(schema).parquet(*[f"{store}/{path}/{kind}" for path in paths])
 
 

@@ -461,8 +461,11 @@ def build_fill_curve(store: Store, as_of=AS_OF, max_days: int = 14) -> DataFrame
                  F.sum(F.when(F.col("lead") >= F.col("lead_days"), F.col("n")).otherwise(0))
                  .cast("bigint").alias("seats_sold_by_then"),
                  F.sum("n").alias("total")))
-    return curve.select(F.col("lead_days").cast("int"), "seats_sold_by_then",
-                        (F.col("seats_sold_by_then") / F.col("total")).alias("share"))
+    # Every day has its row, also when no settled seat was sold.
+    days = store.bookings.sparkSession.range(max_days + 1).select(F.col("id").cast("int").alias("lead_days"))
+    return days.join(curve, "lead_days", "left").select(
+        "lead_days", F.coalesce("seats_sold_by_then", F.lit(0)).alias("seats_sold_by_then"),
+        (F.col("seats_sold_by_then") / F.col("total")).alias("share"))
 
 
 def fill_curve_by_lead_day(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:

@@ -95,26 +95,19 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 # --- Rules --------------------------------------------------------------------------
 
 def build_key_violations(store: Store) -> DataFrame:
-    """Key values held by two or more rows, every key rule of a table in one pass.
+    """Key values held by two or more rows; a key with a null is no value.
 
-    The rules of one table are grouping sets of a single aggregation, so each
-    table is scanned and shuffled once however many keys it declares.
+    One scan of each table lists its rows' values for all its key rules, and one
+    aggregation counts them all.
     """
-    out = []
+    held = []
     for table in dict.fromkeys(t for _, t, _ in KEY_RULES):
-        rules = [(rule, keys) for rule, t, keys in KEY_RULES if t == table]
-        columns = list(dict.fromkeys(c for _, keys in rules for c in keys))
-        grouped = (store.table(table)
-                   .groupingSets([[F.col(k) for k in keys] for _, keys in rules], *columns)
-                   .agg(F.grouping_id(*columns).alias("gid"), F.count(F.lit(1)).alias("rows")))
-        for rule, keys in rules:
-            gid = sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in keys)
-            not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-            out.append(grouped.filter((F.col("gid") == gid) & not_null & (F.col("rows") >= 2)).select(
-                F.lit(rule).alias("rule"),
-                F.concat_ws("|", *[F.col(k).cast("string") for k in keys]).alias("key_value"),
-                F.col("rows").cast("bigint").alias("rows")))
-    return _union(out)
+        values = [(rule, F.array(*[F.col(k).cast("string") for k in keys])) for rule, t, keys in KEY_RULES if t == table]
+        pairs = F.array(*[F.when(F.forall(value, lambda k: k.isNotNull()),
+                                 F.struct(F.lit(rule).alias("rule"), value.alias("key"))) for rule, value in values])
+        held.append(store.table(table).select(F.inline(F.array_compact(pairs))))
+    return (_union(held).groupBy("rule", "key").agg(F.count(F.lit(1)).alias("rows")).filter("rows >= 2")
+            .select("rule", F.concat_ws("|", "key").alias("key_value"), "rows"))
 
 
 def build_reference_violations(store: Store) -> DataFrame:
@@ -173,6 +166,34 @@ def build_not_null_violations(store: Store) -> DataFrame:
     return _union(out)
 
 
+def build_violating_rows(store: Store) -> DataFrame:
+    """Every row that breaks a rule, whole: ``rule, table_name, row`` (JSON, nulls included).
+
+    A row appears once for each rule it breaks; a repeated key brings all rows that hold it.
+    """
+    def rows(rule, table: str, broken: DataFrame) -> DataFrame:
+        whole = F.to_json(F.struct(*SCHEMAS[table].fieldNames()), {"ignoreNullFields": "false"})
+        return broken.select(rule.alias("rule"), F.lit(table).alias("table_name"), whole.alias("row"))
+
+    out = []
+    for table in STORE_TABLES:
+        failed = [F.when(F.col(c).isNull(), F.lit(f"{table}.{c}")) for c in not_null_columns(table)]
+        failed += [F.when(~F.coalesce(cond, F.lit(True)), F.lit(rule)) for rule, t, cond, _ in _check_rules() if t == table]
+        out.append(rows(F.col("_rule"), table,
+                        store.table(table).withColumn("_rule", F.explode(F.array_compact(F.array(*failed))))))
+    for rule, table, keys in KEY_RULES:
+        repeated = store.table(table).groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter("n >= 2")
+        out.append(rows(F.lit(rule), table, store.table(table).join(repeated, list(keys), "left_semi")))
+    for rule, child, column, parent, key in REFERENCE_RULES:
+        parents = store.table(parent).select(F.col(key).alias(column))
+        out.append(rows(F.lit(rule), child, store.table(child).filter(F.col(column).isNotNull())
+                        .join(parents, column, "left_anti")))
+    for rule, parent, keys in COMPOSITE_RULES:
+        out.append(rows(F.lit(rule), "booking_seats",
+                        store.booking_seats.join(store.table(parent).select(*keys), list(keys), "left_anti")))
+    return _union(out)
+
+
 def seat_totals(booking_seats: DataFrame) -> DataFrame:
     """Sum of seat prices and seat rows per booking_id (exact copies once)."""
     return distinct_seat_rows(booking_seats).groupBy("booking_id").agg(

@@ -1,4 +1,4 @@
-"""Follow-up questions on bookings and rooms: refunds at stake, seat popularity, late bookings."""
+"""Follow-up on bookings and rooms: refunds at stake, changed shows, seat popularity, late bookings."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import ts_literal
 from marquee.operators.analyst import unique_bookings
-from marquee.operators.maintenance import newly_cancelled
+from marquee.operators.maintenance import latest_changes, newly_cancelled
 from marquee.operators.sales import distinct_seat_rows
 from marquee.session import use_utc
 from marquee.sources.store import AS_OF, Store
@@ -64,6 +64,35 @@ def no_show_candidates(spark: SparkSession, source_dir: str, as_of=AS_OF, minute
         F.coalesce("seat_ids", F.array().cast("array<string>")).alias("seat_ids"))
 
 
+def build_schedule_change_notices(store: Store, as_of=AS_OF) -> DataFrame:
+    """Confirmed bookings of coming shows whose start, movie or room changed.
+
+    ``lost_seat_ids`` are the booking's seats that the new room lacks.
+    """
+    moved = ["starts_at", "movie_id", "auditorium_id"]
+    old = store.showtimes.filter(F.col("starts_at") > ts_literal(as_of)).select(
+        "showtime_id", *[F.col(c).alias(f"old_{c}") for c in moved])
+    new = latest_changes(store.showtime_changes).select("showtime_id", *[F.col(c).alias(f"new_{c}") for c in moved])
+    same = F.struct(*[f"old_{c}" for c in moved]) == F.struct(*[f"new_{c}" for c in moved])
+    affected = (unique_bookings(store.bookings).filter(F.col("status") == "CONFIRMED")
+                .select("booking_id", "showtime_id", "customer_name", "customer_email")
+                .join(old.join(new, "showtime_id").filter(~same), "showtime_id"))
+    held = store.booking_seats.select("booking_id", "seat_id").join(
+        affected.select("booking_id", F.col("new_auditorium_id").alias("auditorium_id")), "booking_id")
+    lost = (held.join(store.seats.select("seat_id", "auditorium_id"), ["seat_id", "auditorium_id"], "left_anti")
+            .groupBy("booking_id").agg(F.sort_array(F.collect_set("seat_id")).alias("lost_seat_ids")))
+    return affected.join(lost, "booking_id", "left").select(
+        "booking_id", "showtime_id", "customer_name", "customer_email",
+        *[f"{age}_{c}" for c in moved for age in ("old", "new")],
+        F.coalesce("lost_seat_ids", F.array().cast("array<string>")).alias("lost_seat_ids"))
+
+
+def schedule_change_notices(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
+    """Customers to notify after schedule changes, with the seats their new room lacks."""
+    use_utc(spark)
+    return build_schedule_change_notices(Store.read(spark, source_dir), as_of)
+
+
 # --- The same results stated as plain SQL (DuckDB), for tests -------------------------------
 
 REFUND_EXPOSURE_SQL = """
@@ -91,3 +120,16 @@ SELECT b.booking_id, b.showtime_id, b.customer_name, b.customer_email, b.created
 FROM (SELECT DISTINCT ON (booking_id) * FROM bookings) b JOIN showtimes s ON s.showtime_id = b.showtime_id
 WHERE b.status = 'CONFIRMED' AND s.starts_at < TIMESTAMPTZ '2026-05-18 00:00:00+00'
   AND abs(epoch_us(s.starts_at) - epoch_us(b.created_at)) <= 15 * 60 * 1000000"""
+
+SCHEDULE_CHANGE_NOTICES_SQL = """
+WITH w AS (SELECT DISTINCT ON (showtime_id) * FROM showtime_changes ORDER BY showtime_id, changed_at DESC, change_id DESC)
+SELECT b.booking_id, b.showtime_id, b.customer_name, b.customer_email, s.starts_at AS old_starts_at,
+       w.starts_at AS new_starts_at, s.movie_id AS old_movie_id, w.movie_id AS new_movie_id,
+       s.auditorium_id AS old_auditorium_id, w.auditorium_id AS new_auditorium_id,
+       coalesce((SELECT list_sort(list(DISTINCT x.seat_id)) FROM booking_seats x WHERE x.booking_id = b.booking_id
+                 AND NOT EXISTS (SELECT 1 FROM seats y WHERE y.seat_id = x.seat_id AND y.auditorium_id = w.auditorium_id)),
+                []) AS lost_seat_ids
+FROM (SELECT DISTINCT ON (booking_id) * FROM bookings) b
+JOIN showtimes s ON s.showtime_id = b.showtime_id JOIN w ON w.showtime_id = s.showtime_id
+WHERE b.status = 'CONFIRMED' AND s.starts_at > TIMESTAMPTZ '2026-05-18 00:00:00+00'
+  AND (s.starts_at <> w.starts_at OR s.movie_id <> w.movie_id OR s.auditorium_id <> w.auditorium_id)"""

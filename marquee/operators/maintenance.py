@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marquee.operators.analyst import unique_bookings
 from marquee.operators.audit import (COMPOSITE_RULES, _check_rules, not_null_columns)
 from marquee.operators.sales import distinct_seat_rows
-from marquee.session import use_utc
+from marquee.session import durable, use_utc
 from marquee.sources.store import SCHEMAS, STORE_TABLES, Store
 
 BOOKING_COLUMNS = SCHEMAS["bookings"].fieldNames()
@@ -31,6 +31,14 @@ def _store(spark: SparkSession, source_dir: str) -> Store:
 
 # --- Schedule change feed -----------------------------------------------------------
 
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """The change each showing ends with: the latest by changed_at, then change_id."""
+    return (changes.groupBy("showtime_id")
+            .agg(F.max(F.struct("changed_at", "change_id", *[c for c in changes.columns if c not in
+                                                             ("changed_at", "change_id", "showtime_id")])).alias("last"))
+            .select("showtime_id", "last.*"))
+
+
 def build_apply_showtime_changes(showtimes: DataFrame, changes: DataFrame) -> DataFrame:
     """Upsert: each showing takes its latest change (changed_at, then change_id)."""
     values = ["movie_id", "auditorium_id", "starts_at", "price_standard", "price_premium"]
@@ -374,20 +382,29 @@ UNION ALL SELECT 'booking_seats', (SELECT count(*) FROM booking_seats), (SELECT
 # --- Insert if absent ------------------------------------------------------------------------
 
 def build_insert_if_absent(existing: DataFrame, incoming: DataFrame, keys: list[list[str]],
-                           order: list[str]) -> DataFrame:
+                           order: list[str], stage=durable) -> DataFrame:
     """Rows of ``incoming`` to append so that no key of ``keys`` is held twice.
 
-    Existing rows always win; an incoming row is dropped when any of its keys
-    is already held, and among incoming rows sharing a key the first in
-    ``order`` wins (each key resolved by a min over a struct, per key).
+    The result is that of inserting the rows one by one in ``order``: a row is left out
+    if an existing or an inserted row holds one of its keys.  A key with a null is never
+    held.  Every round inserts the rows that come first for all of their keys and leaves
+    out those that share a key with them; rows that only lost to a row left out go on.
     """
-    out = incoming
-    for key in keys:
-        out = out.join(existing.select(*key).distinct(), key, "left_anti")
+    place = F.struct(*order, *[c for c in incoming.columns if c not in order])
+    pending = incoming.dropDuplicates()
     for key in keys:
-        first = out.groupBy(*key).agg(F.min(F.struct(*order)).alias("_first"))
-        out = (out.join(first, key)
-               .filter(reduce(lambda a, b: a & b,
-                              [F.col(c).eqNullSafe(F.col("_first." + c)) for c in order]))
-               .drop("_first"))
-    return out.select(*incoming.columns)
+        pending = pending.join(existing.select(*key).distinct(), key, "left_anti")
+    pending = stage(pending.select(*incoming.columns, place.alias("_place")))
+    inserted = [pending.limit(0)]
+    while not pending.isEmpty():
+        first = pending
+        for key in keys:
+            earliest = pending.groupBy(*key).agg(F.min("_place").alias("_first"))
+            first = (first.join(earliest, key, "left")
+                     .filter(F.col("_first").isNull() | (F.col("_place") == F.col("_first"))).drop("_first"))
+        first = stage(first.select(*pending.columns))
+        inserted.append(first)
+        for key in [["_place"], *keys]:
+            pending = pending.join(first.select(*key).distinct(), key, "left_anti")
+        pending = stage(pending.select(*first.columns))
+    return reduce(lambda a, b: a.unionByName(b), inserted).select(*incoming.columns)

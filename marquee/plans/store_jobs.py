@@ -9,7 +9,6 @@ recomputes one step, not the whole chain.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marquee.operators import audit, maintenance
 from marquee.plans.publish import overlaps, publish, same_form
@@ -70,20 +69,7 @@ def run_audit(spark: SparkSession, source_dir: str, target_dir: str) -> DataFram
     use_utc(spark)
     store = Store.read(spark, source_dir)
     target = target_dir.rstrip("/")
-    rows = [
-        audit.build_key_violations(store).select(
-            "rule", F.to_json(F.struct("key_value", "rows")).alias("row")),
-        audit.build_reference_violations(store).select(
-            "rule", F.to_json(F.struct("row_id", "missing_value")).alias("row")),
-        audit.build_composite_violations(store).select(
-            "rule", F.to_json(F.struct("booking_id", "seat_id", "showtime_id", "auditorium_id")).alias("row")),
-        audit.build_check_violations(store).select(
-            "rule", F.to_json(F.struct("row_id", "value")).alias("row")),
-    ]
-    quarantine = rows[0]
-    for r in rows[1:]:
-        quarantine = quarantine.unionByName(r)
-    publish(quarantine, f"{target}/quarantine")
+    publish(audit.build_violating_rows(store), f"{target}/quarantine")
     return publish_and_read(audit.build_audit_counts(store), f"{target}/inventory")
 
 

@@ -50,9 +50,9 @@ def seat_map_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_seat_map_rows(_store(spark, source_dir))
 
 
-def build_seat_map(store: Store) -> DataFrame:
-    """Header plus rows of seats (ordered) per showtime whose movie and room exist."""
-    shows = (store.showtimes
+def build_seat_map(store: Store, showtime_id: str | None = None) -> DataFrame:
+    """Header plus rows of seats (ordered) per showtime whose movie and room exist; one showtime if its id is given."""
+    shows = (_only(store.showtimes, "showtime_id", showtime_id)
              .join(store.movies.select("movie_id", F.col("title").alias("movie_title")), "movie_id")
              .join(store.auditoriums.select("auditorium_id", F.col("name").alias("auditorium_name")),
                    "auditorium_id"))
@@ -72,9 +72,13 @@ def build_seat_map(store: Store) -> DataFrame:
                     "price_standard", "price_premium", F.coalesce("rows", empty).alias("rows")))
 
 
-def seat_map(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Seat map per showtime as the booking screen shows it."""
-    return build_seat_map(_store(spark, source_dir))
+def _only(rows: DataFrame, key: str, value: str | None) -> DataFrame:
+    return rows if value is None else rows.filter(F.col(key) == F.lit(value))
+
+
+def seat_map(spark: SparkSession, source_dir: str, showtime_id: str | None = None) -> DataFrame:
+    """Seat map as the booking screen shows it, of every showtime or of the one asked for."""
+    return build_seat_map(_store(spark, source_dir), showtime_id)
 
 
 def publish_seat_maps(spark: SparkSession, source_dir: str, target: str) -> str:
@@ -85,7 +89,7 @@ def publish_seat_maps(spark: SparkSession, source_dir: str, target: str) -> str:
                    target)
 
 
-def build_booking_detail(store: Store) -> DataFrame:
+def build_booking_detail(store: Store, booking_id: str | None = None) -> DataFrame:
     seats = (distinct_seat_rows(store.booking_seats).select("booking_id", "seat_id", "price")
              .join(store.seats.select("seat_id", "row_label", "seat_number", "seat_type"), "seat_id"))
     per_booking = seats.groupBy("booking_id").agg(F.array_sort(F.collect_list(F.struct(
@@ -96,16 +100,16 @@ def build_booking_detail(store: Store) -> DataFrame:
         x["price"].alias("price")))
     empty = F.array().cast("array<struct<seat_id:string,row_label:string,seat_number:int,"
                            "seat_type:string,price:decimal(8,2)>>")
-    return (unique_bookings(store.bookings)
+    return (unique_bookings(_only(store.bookings, "booking_id", booking_id))
             .join(per_booking, "booking_id", "left")
             .select("booking_id", "showtime_id", "customer_name", "customer_email", "status",
                     "total_amount", "created_at", "cancelled_at",
                     F.coalesce(seats_out, empty).alias("seats")))
 
 
-def booking_detail(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each booking with its header and its seats in row and number order."""
-    return build_booking_detail(_store(spark, source_dir))
+def booking_detail(spark: SparkSession, source_dir: str, booking_id: str | None = None) -> DataFrame:
+    """Bookings with their header and their seats in row and number order; one booking if its id is given."""
+    return build_booking_detail(_store(spark, source_dir), booking_id)
 
 
 def build_showtimes_by_day(store: Store, as_of=AS_OF) -> DataFrame:

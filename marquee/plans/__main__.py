@@ -6,6 +6,14 @@
     spark-submit marquee/plans/__main__.py admit --store s3://store --requests s3://incoming \\
         --decisions s3://decisions/run-42
     spark-submit marquee/plans/__main__.py audit --source s3://store --target s3://audit
+    spark-submit marquee/plans/__main__.py cancel --source s3://exports/day --target s3://store/next
+    spark-submit marquee/plans/__main__.py register --source s3://store --namespace cinema
+    spark-submit marquee/plans/__main__.py change-showtimes --namespace cinema --feeds s3://incoming --tables s3://versions
+    spark-submit marquee/plans/__main__.py upsert-catalogue --namespace cinema --delivery s3://delivery --tables s3://versions
+    spark-submit marquee/plans/__main__.py daily-update --namespace cinema --feeds s3://incoming --tables s3://versions \\
+        --target s3://gold [--as-of 2026-05-18T00:00:00+00:00]
+
+Jobs with ``--namespace`` work on catalog tables and put new versions of them in place.
 
 The session comes from the launcher's configuration (cluster, memory, and the
 shared ``spark.checkpoint.dir``); the engine adds its own settings on top.
@@ -16,7 +24,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 
-from marquee.plans import admission_job, gold_refresh, store_jobs
+from marquee.plans import admission_job, daily_update, gold_refresh, store_jobs
 from marquee.session import build_session
 from marquee.sources.store import AS_OF
 
@@ -44,6 +52,16 @@ def main(argv: list[str] | None = None) -> None:
     audit = jobs.add_parser("audit", help="write the constraint inventory and quarantine")
     audit.add_argument("--source", required=True)
     audit.add_argument("--target", required=True)
+    for name, text, options in (
+            ("cancel", "cancel bookings on request", ("source", "target")),
+            ("register", "register a store's tables in the catalog", ("source", "namespace")),
+            ("change-showtimes", "apply the schedule change feed", ("namespace", "feeds", "tables")),
+            ("upsert-catalogue", "apply a catalogue delivery", ("namespace", "delivery", "tables")),
+            ("daily-update", "changes, cancellations, requests and gold tables", ("namespace", "feeds", "tables", "target"))):
+        job = jobs.add_parser(name, help=text)
+        for option in options:
+            job.add_argument(f"--{option}", required=True)
+    job.add_argument("--as-of", type=_as_of, default=AS_OF)
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"marquee-{args.job}")
@@ -56,6 +74,16 @@ def main(argv: list[str] | None = None) -> None:
         decisions.groupBy("outcome").count().show(truncate=False)
     elif args.job == "audit":
         store_jobs.run_audit(spark, args.source, args.target).filter("violations > 0").show(100, False)
+    elif args.job == "cancel":
+        store_jobs.run_apply_cancellations(spark, args.source, args.target).show(truncate=False)
+    elif args.job == "register":
+        store_jobs.register_store(spark, args.source, args.namespace)
+    elif args.job == "change-showtimes":
+        store_jobs.replace_showtimes(spark, args.namespace, args.feeds, args.tables)
+    elif args.job == "upsert-catalogue":
+        store_jobs.run_upsert_catalogue(spark, args.namespace, args.delivery, args.tables).show(truncate=False)
+    elif args.job == "daily-update":
+        daily_update.run(spark, args.namespace, args.feeds, args.tables, args.target, args.as_of)
 
 
 if __name__ == "__main__":

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import audit, maintenance
-from marquee.plans.publish import overlaps, publish, same_form
+from marquee.operators import audit, catalogue, maintenance
+from marquee.plans.publish import overlaps, publish, put_in_place, register, same_form, write_version
 from marquee.session import checkpoint_root, durable, use_utc
 from marquee.sources.store import STORE_TABLES, Store, table_path
 
@@ -45,6 +45,31 @@ def run_apply_showtime_changes(spark: SparkSession, source_dir: str, target_loca
                    target_location)
 
 
+def register_store(spark: SparkSession, source_dir: str, namespace: str) -> None:
+    """Register the seven store tables under ``source_dir`` as external tables of ``namespace``."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+    for table in STORE_TABLES:
+        register(spark, f"{namespace}.{table}", table_path(source_dir, table), Store.read(spark, source_dir).table(table),
+                 None, {}, [])
+
+
+def replace_showtimes(spark: SparkSession, namespace: str, feeds_dir: str, tables_dir: str) -> None:
+    """Apply the change feed and put the new showtimes in place of those of ``namespace``."""
+    use_utc(spark)
+    changed = maintenance.build_apply_showtime_changes(
+        Store.from_catalog(spark, namespace).showtimes, Store.read(spark, feeds_dir).showtime_changes)
+    put_in_place(spark, {f"{namespace}.showtimes": write_version(changed, f"{tables_dir.rstrip('/')}/showtimes")})
+
+
+def run_upsert_catalogue(spark: SparkSession, namespace: str, delivery_dir: str, tables_dir: str) -> DataFrame:
+    """Put the catalogue tables with the delivery applied in place of the old; returns rows by table and action."""
+    upserted = catalogue.build_upsert_catalogue(Store.from_catalog(spark, namespace), Store.read(spark, delivery_dir))
+    upserted = {table: durable(rows) for table, rows in upserted.items()}
+    put_in_place(spark, {f"{namespace}.{table}": write_version(rows.drop("action"), f"{tables_dir.rstrip('/')}/{table}")
+                         for table, rows in upserted.items()})
+    return catalogue.upsert_report(upserted).groupBy("table_name", "action").count()
+
+
 def run_apply_cancellations(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
     """Cancel bookings on request; free their seats; report unknown cancellations.
 

@@ -308,14 +308,29 @@ def build_audit_counts(store: Store) -> DataFrame:
     parts.append(_with_all_rules(
         refs.groupBy("rule").agg(F.count(F.lit(1)).alias("violations")),
         [r[0] for r in REFERENCE_RULES] + [r[0] for r in COMPOSITE_RULES], kind=F.lit("foreign key")))
-    checks = build_check_violations(store).groupBy("rule").agg(F.count(F.lit(1)).alias("violations"))
-    parts.append(_with_all_rules(checks, [r[0] for r in _check_rules()], kind=F.lit("check")))
-    parts.append(build_not_null_violations(store).select(
-        F.concat_ws(".", "table_name", "column_name").alias("rule"), F.lit("not null").alias("kind"),
-        F.col("null_rows").alias("violations")))
+    names = [r[0] for r in _check_rules()] + [f"{t}.{c}" for t in STORE_TABLES for c in not_null_columns(t)]
+    parts.append(_with_all_rules(_count_broken_values(store), names, kind=F.when(
+        F.col("rule").contains("."), "not null").otherwise("check")))
     return _union(parts)
 
 
+def _count_broken_values(store: Store) -> DataFrame:
+    """Violations of every value and not-null rule, from one scan of each table.
+
+    Exact copies count once for value rules; every null counts.
+    """
+    broken = []
+    for table in STORE_TABLES:
+        found = lambda failed, rule, value: F.when(failed, F.struct(F.lit(rule).alias("rule"), value.alias("value")))
+        nulls = [found(F.col(c).isNull(), f"{table}.{c}", F.lit(None).cast("string")) for c in not_null_columns(table)]
+        checks = [found(~F.coalesce(cond, F.lit(True)), rule, value.cast("string"))
+                  for rule, t, cond, value in _check_rules() if t == table]
+        broken.append(store.table(table).select(row_id(table).alias("row_id"), F.inline(F.array_compact(F.array(*nulls, *checks)))))
+    rows = _union(broken).groupBy("rule", "row_id", "value").agg(F.count(F.lit(1)).alias("rows"))
+    every_row = F.col("rule").contains(".")   # not-null rules are named table.column
+    return rows.groupBy("rule").agg(F.sum(F.when(every_row, F.col("rows")).otherwise(1)).alias("violations"))
+
+
 def _with_all_rules(counts: DataFrame, rules: list[str], kind) -> DataFrame:
     """Counts per rule, zeros included, with the rule's kind."""
     names = counts.sparkSession.createDataFrame([(r,) for r in rules], "rule string")

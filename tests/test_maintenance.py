@@ -229,3 +229,28 @@ def test_jobs_chain_load_changes_and_gold(spark, scratch_dir):
     paths = gold_refresh.run(spark, changed, os.path.join(scratch_dir, "gold"), table_prefix=None)
     occupancy = spark.read.parquet(paths["showtime_occupancy"])
     assert occupancy.count() == gold.build_showtime_occupancy(Store.read(spark, changed)).count() > 0
+
+
+def test_insert_if_absent_equals_inserting_one_by_one(spark):
+    cols = "a string, b string"
+    incoming = [("a", "x"), ("b", "x"), ("b", "y"), ("c", "y"), ("c", "z"), ("c", "z"), (None, "z"), ("d", None), (None, None)]
+    out = m.build_insert_if_absent(spark.createDataFrame([("e", "w")], cols), spark.createDataFrame(incoming, cols),
+                                   [["a"], ["b"]], order=["a", "b"])
+    held, expected = {("b", "w"), ("a", "e")}, []
+    for row in sorted(set(incoming), key=lambda r: [(v is not None, v or "") for v in r]):   # nulls first, as in Spark
+        keys = {(name, value) for name, value in zip("ab", row) if value is not None}
+        if not keys & held:
+            held |= keys
+            expected.append(row)
+    assert sorted(map(tuple, out.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_quarantine_holds_whole_rows_of_every_broken_rule(spark):
+    store = Store.read(spark, data_dir("odd"))
+    rows = audit.build_violating_rows(store)
+    broken = {r.rule for r in audit.build_audit_counts(store).filter("violations > 0").collect()}
+    assert {r.rule for r in rows.select("rule").distinct().collect()} == broken
+    nulls = rows.filter("rule = 'bookings.booking_id'").count()
+    assert nulls == store.bookings.filter("booking_id is null").count()
+    one = rows.filter("table_name = 'booking_seats'").first()
+    assert all(f'"{c}":' in one.row for c in store.booking_seats.columns)

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import audit, catalogue, maintenance
 from marquee.plans.publish import overlaps, publish, put_in_place, register, same_form, write_version
-from marquee.session import checkpoint_root, durable, use_utc
+from marquee.session import checkpoint_root, durable, temporary_tables, use_utc
 from marquee.sources.store import STORE_TABLES, Store, table_path
 
 
+@temporary_tables()
 def run_load_booking_store(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
     """Load the seven exports into a consistent store under ``target_dir``.
 
@@ -61,13 +62,15 @@ def replace_showtimes(spark: SparkSession, namespace: str, feeds_dir: str, table
     put_in_place(spark, {f"{namespace}.showtimes": write_version(changed, f"{tables_dir.rstrip('/')}/showtimes")})
 
 
+@temporary_tables()
 def run_upsert_catalogue(spark: SparkSession, namespace: str, delivery_dir: str, tables_dir: str) -> DataFrame:
     """Put the catalogue tables with the delivery applied in place of the old; returns rows by table and action."""
     upserted = catalogue.build_upsert_catalogue(Store.from_catalog(spark, namespace), Store.read(spark, delivery_dir))
     upserted = {table: durable(rows) for table, rows in upserted.items()}
     put_in_place(spark, {f"{namespace}.{table}": write_version(rows.drop("action"), f"{tables_dir.rstrip('/')}/{table}")
                          for table, rows in upserted.items()})
-    return catalogue.upsert_report(upserted).groupBy("table_name", "action").count()
+    report = catalogue.upsert_report(upserted).groupBy("table_name", "action").count()
+    return spark.createDataFrame(report.collect(), report.schema)   # a row for each table and action
 
 
 def run_apply_cancellations(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:

@@ -11,6 +11,9 @@ split at run time.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -77,6 +80,30 @@ def has_checkpoint_dir(spark: SparkSession) -> bool:
     return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
 
 
+_temporary: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("temporary", default=None)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove, at the end, every table that ``durable`` writes inside.
+
+    For runs that have written their results elsewhere by then; also usable as a decorator.
+    """
+    made: list[tuple[SparkSession, str]] = []
+    before = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(before)
+        for spark, path in made:
+            _delete(spark, path)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def durable(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a table in the shared checkpoint folder and read it back.
 
@@ -90,6 +117,8 @@ def durable(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     if has_checkpoint_dir(spark):
         path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
+        if _temporary.get() is not None:
+            _temporary.get().append((spark, path))
         df.write.parquet(path)
         return spark.read.parquet(path)
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -129,18 +158,14 @@ class Stages:
     def drop(self, *tables: DataFrame) -> None:
         for table in tables:
             _, path = self._written.pop(id(table))
-            self._delete(path)
+            _delete(self.spark, path)
 
     def close(self, keep: tuple[DataFrame, ...] = ()) -> None:
         """Remove every table but those in ``keep``, which a returned result still reads."""
         kept = {id(table) for table in keep}
         self.drop(*[table for key, (table, _) in self._written.items() if key not in kept])
         if not self._written and self._count:
-            self._delete(self.folder)
-
-    def _delete(self, path: str) -> None:
-        target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
+            _delete(self.spark, self.folder)
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marquee.operators.admission import OUTPUT_COLUMNS, build_admit_bookings, build_validation
 from marquee.operators.maintenance import build_dedupe_request_retries
 from marquee.plans.admission_job import accepted_rows
-from marquee.session import run_folder, use_utc
+from marquee.session import run_folder, temporary_tables, use_utc
 from marquee.sources.store import SCHEMAS, Store
 from marquee.streaming.live import _run_to_end
 from marquee.streaming.sources import earlier_batches, read_batches, stream_table
@@ -31,6 +31,7 @@ DECIDED = T.StructType().add("request_id", "long").add("showtime_id", "string").
 def _start(spark: SparkSession, rows: DataFrame, decide, sink: str, checkpoint: str, available_now: bool,
            processing_time: str | None) -> StreamingQuery:
     """Runs ``decide(arrived, batch_id)`` on each micro-batch, once it is written below the sink."""
+    @temporary_tables()
     def write(batch: DataFrame, batch_id: int) -> None:
         arrived = f"{sink}/arrived/_batch_id={batch_id}"
         batch.write.mode("overwrite").parquet(arrived)

@@ -8,13 +8,17 @@ from conftest import data_dir, rows_of
 from marquee.operators import catalogue, gold
 from marquee.plans import daily_update, store_jobs
 from marquee.plans.__main__ import main
+from marquee.session import checkpoint_root
 from marquee.sources.store import SCHEMAS, Store, read_schema
 
 
 def test_daily_update_is_put_in_place_and_a_second_run_changes_nothing(spark, scratch_dir):
     source, folder = data_dir("sf0.001"), lambda name: os.path.join(scratch_dir, name)
     main(["register", "--source", source, "--namespace", "t_daily"])
+    staged = os.path.join(checkpoint_root(spark), "tables")
+    left_before = set(os.listdir(staged)) if os.path.exists(staged) else set()
     report = daily_update.run(spark, "t_daily", source, folder("tables"), folder("first"))
+    assert {f for f in os.listdir(staged) if not f.endswith(".crc")} == left_before
     old, store = Store.read(spark, source), Store.from_catalog(spark, "t_daily")
     assert report.filter("seats_after <> seats_before - seats_freed + seats_added").count() == 0
     sums = report.agg(F.sum("seats_freed"), F.sum("seats_added")).first()

@@ -36,16 +36,49 @@ BLOCK_TAGS = frozenset("""address article aside blockquote body center dd detail
 figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody tfoot
 thead tr ul""".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN_TAGS = frozenset("""aside audio button canvas datalist dialog footer form head iframe math menu nav noscript object
-script select style svg template textarea title video""".split())
+HIDDEN_TAGS = frozenset("""audio button canvas datalist head iframe math noscript object script select style svg
+template textarea title video""".split())
+PART_TAGS = frozenset("aside dialog footer form menu nav".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
-# Words in an element's class, id or role that name something other than the article.
-OTHER_PARTS = re.compile(r"""(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|aside|
-footer|footnav|cookies?|consent|gdpr|notice|notification|popup|modal|overlay|newsletter|subscribe|subscription|signup|login|
-search|social|share|sharing|related|recommended|comments?|disqus|respond|replies|pagination|pager|toolbar|widget|complementary|
-contentinfo|hidden)(?![a-z])""", re.X)
-PAGE_HEADER = re.compile(r"(?<![a-z])(?:header|masthead|topbar)(?![a-z])")
+# Whole names in an element's class, id or role, without a number at their end, of parts other than the article.
+PART_NAMES = frozenset("""
+ad ads adbox adsbygoogle advert adverts advertisement advertisements advertising ad-banner ad-container ad-slot ad-unit
+ad-wrapper banner-ad google-ad sponsor sponsors sponsored sponsored-content promo promos promotion banner
+nav navbar navigation main-nav main-navigation nav-bar nav-links nav-menu post-navigation site-nav site-navigation
+top-nav menu menubar main-menu mobile-menu breadcrumb breadcrumbs pagination pager toolbar
+sidebar left-sidebar right-sidebar sidebar-left sidebar-right aside complementary widget widgets widget-area
+footer footnav page-footer site-footer contentinfo colophon
+cookie cookies cookie-banner cookie-bar cookie-consent cookie-message cookie-notice cookie-popup consent consent-banner
+gdpr notice notification notifications popup pop-up modal overlay dialog alertdialog
+newsletter newsletter-signup subscribe subscription signup sign-up login login-form search search-box search-form searchform
+social social-links social-media social-share share share-buttons share-links sharing sharedaddy
+related related-articles related-content related-links related-posts related-stories recommended recommendations
+""".split())
+HEADER_NAMES = frozenset("header page-header site-header masthead topbar top-bar".split())
+COMMENT_NAMES = frozenset("""comment comments comment-body comment-form comment-list commentlist comments-area
+comments-section div-comment disqus disqus-thread respond replies""".split())
+NUMBER = re.compile(r"-?[0-9]+$")
+# How far an element is set apart: a part may still hold the page's article, comments only its main element.
+TEXT, PART, COMMENTS, HIDDEN = range(4)
+
+
+def _part(tag: str, attrs: list[tuple[str, str | None]], article: int) -> int:
+    """How far an element's tag and attributes set it apart from the article."""
+    if tag in HIDDEN_TAGS:
+        return HIDDEN
+    part = PART if tag in PART_TAGS or tag == "header" and not article else TEXT
+    if not attrs or tag in ("html", "body"):
+        return part
+    names = {NUMBER.sub("", name) for key, value in attrs if value and key in ("class", "id", "role")
+             for name in value.lower().replace("_", "-").split()}
+    if tag != "main" and not names.isdisjoint(COMMENT_NAMES):
+        return COMMENTS
+    if any(key == "hidden" or key == "aria-hidden" and value == "true" for key, value in attrs):
+        return PART
+    if tag not in ARTICLE_TAGS and not (names.isdisjoint(PART_NAMES) and (article or names.isdisjoint(HEADER_NAMES))):
+        return PART
+    return part
 
 
 @dataclass
@@ -53,7 +86,6 @@ class Block:
     """Text between two block boundaries."""
     article: int
     heading: bool
-    other: bool
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -65,9 +97,11 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]
+        self.open: list[tuple[str, int, int, bool]] = [("", TEXT, 0, False)]
         self.count: Counter[str] = Counter()
         self.articles = 0
+        self.within_parts: set[int] = set()   # articles inside other parts of the page
+        self.has_article = False              # whether an article element stands outside of them
         self.links = 0
         self.block: Block | None = None
 
@@ -80,18 +114,19 @@ class _Blocks(HTMLParser):
             self._add(" ")
         if tag in VOID_TAGS:
             return
-        _, other, article, heading = self.open[-1]
-        if not other:
-            names = " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role")) if attrs else ""
-            other = (tag in HIDDEN_TAGS or tag == "header" and not article
-                     or bool(names) and bool(tag not in ("html", "body", "article", "main") and OTHER_PARTS.search(names)
-                                             or not article and tag not in ("html", "body") and PAGE_HEADER.search(names))
-                     or any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs))
-            other = other or tag == "article" and bool(re.search(r"(?<![a-z])comments?(?![a-z])", names))
-        if tag in ARTICLE_TAGS and not other and not article:
-            self.articles += 1
-            article = self.articles
-        self.open.append((tag, other, article, heading or tag in HEADINGS))
+        _, part, article, heading = self.open[-1]
+        level = HIDDEN if part == HIDDEN else _part(tag, attrs, article)
+        if tag != "main" or part == HIDDEN:
+            level = max(part, level)
+        if tag in ARTICLE_TAGS and level <= PART:
+            if part or level or not article:
+                self.articles += 1
+                article = self.articles
+                if level:
+                    self.within_parts.add(article)
+            self.has_article |= tag == "article" and article not in self.within_parts
+            level = TEXT
+        self.open.append((tag, level, article, heading or tag in HEADINGS))
         self.count[tag] += 1
         self.links += tag == "a"
 
@@ -113,11 +148,11 @@ class _Blocks(HTMLParser):
         self._add(data)
 
     def _add(self, data: str) -> None:
-        _, other, article, heading = self.open[-1]
-        if other:
+        _, part, article, heading = self.open[-1]
+        if part:
             return
         if self.block is None:
-            self.block = Block(article, heading, other)
+            self.block = Block(article, heading)
             self.blocks.append(self.block)
         self.block.parts.append(data)
         if self.links:
@@ -156,17 +191,7 @@ def _settle(blocks: list[Block]) -> list[bool]:
     return out
 
 
-def main_text(html: str | None) -> str:
-    """The article of a page, one line per block; empty if there is none."""
-    parser = _Blocks()
-    parser.feed(html or "")
-    parser.close()
-    blocks = parser.blocks
-    for block in blocks:
-        block.text = " ".join("".join(block.parts).split())
-    blocks = [b for b in blocks if b.text]
-    if any(b.article for b in blocks):
-        blocks = [b for b in blocks if b.article]
+def _kept(blocks: list[Block]) -> str:
     lines = []
     for article in sorted({b.article for b in blocks}):
         own = [b for b in blocks if b.article == article]
@@ -174,6 +199,26 @@ def main_text(html: str | None) -> str:
     return "\n".join(lines)
 
 
+def main_text(html: str | None) -> str:
+    """The article of a page, one line per block; empty if there is none.
+
+    Articles inside parts such as a sidebar or an overlay count if the page has no other
+    article element and one of them is longer than the text outside those parts.
+    """
+    parser = _Blocks()
+    parser.feed(html or "")
+    parser.close()
+    for block in parser.blocks:
+        block.text = " ".join("".join(block.parts).split())
+    blocks = [b for b in parser.blocks if b.text]
+    outside = [b for b in blocks if b.article not in parser.within_parts]
+    text = _kept([b for b in outside if b.article] or outside)
+    if text and parser.has_article:
+        return text
+    within = [_kept([b for b in blocks if b.article == article]) for article in sorted(parser.within_parts)]
+    return "\n".join(filter(None, within)) if max(map(len, within), default=0) > len(text) else text
+
+
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = [main_text(html.as_py()) for html in batch.column("html")]

@@ -1,8 +1,9 @@
 """Main text of web pages by two passes over their blocks.
 
-The first pass decides each block that its markup, link density, length and share of stop
-words speak for.  The second gives every undecided block, mostly short ones, the label of
-its nearest decided neighbour.
+The first pass decides each block by its markup and link density, and longer ones by their
+share of stop words, if the page's language has a list of them.  The second gives every
+undecided block, all of them short, the label of its nearest decided neighbour.  Inside an
+article element everything but blocks of links is text.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from html.parser import HTMLParser
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of these languages: English, German, French and Spanish.
+STOP_LANGUAGES = frozenset(("en", "de", "fr", "es"))
 STOP_WORDS = frozenset("""
 a an and are as at be but by for from had has have he her his i if in is it its not of on or she so that the their
 they this to was we were what which who will with you
@@ -29,8 +31,8 @@ al como con del el ella ellos entre esta este la las lo los más no o para pero
 PUNCTUATION = str.maketrans(dict.fromkeys(".,;:!?\"'()", " "))
 MOST_LINKED = 0.5       # share of characters in links from which a block is navigation
 SHORT_CHARS = 70        # shorter blocks are not judged by their words
-STOP_SHARE_TEXT = 0.15  # share of stop words from which a longer block is running text
-STOP_SHARE_OTHER = 0.05
+STOP_SHARE_TEXT = 0.15  # share of stop words from which a longer block shows that its language has a list
+STOP_SHARE_OTHER = 0.05  # share below which a longer block in such a language is not running text
 
 BLOCK_TAGS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody tfoot
@@ -103,6 +105,7 @@ class _Blocks(HTMLParser):
         self.within_parts: set[int] = set()   # articles inside other parts of the page
         self.has_article = False              # whether an article element stands outside of them
         self.links = 0
+        self.language = ""
         self.block: Block | None = None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -114,6 +117,8 @@ class _Blocks(HTMLParser):
             self._add(" ")
         if tag in VOID_TAGS:
             return
+        if tag == "html":
+            self.language = re.split("[-_]", (dict(attrs).get("lang") or "").strip().lower())[0]
         _, part, article, heading = self.open[-1]
         level = HIDDEN if part == HIDDEN else _part(tag, attrs, article)
         if tag != "main" or part == HIDDEN:
@@ -159,23 +164,30 @@ class _Blocks(HTMLParser):
             self.block.linked += len("".join(data.split()))
 
 
-def _decided(block: Block) -> bool | None:
-    """Whether a block is text of the article, as far as it tells by itself."""
-    if block.linked > MOST_LINKED * len(block.text.replace(" ", "")):
-        return False
-    if len(block.text) < SHORT_CHARS or block.heading:
-        return None
+def _linked(block: Block) -> bool:
+    return block.linked > MOST_LINKED * len(block.text.replace(" ", ""))
+
+
+def _stop_share(block: Block) -> float:
     words = block.text.lower().translate(PUNCTUATION).split()
-    share = sum(map(STOP_WORDS.__contains__, words)) / max(len(words), 1)
-    if share >= STOP_SHARE_TEXT:
-        return True
-    # Markup that names the article outweighs missing stop words, as in lists, code and other languages.
-    return False if share < STOP_SHARE_OTHER and not block.article else None
+    return sum(map(STOP_WORDS.__contains__, words)) / max(len(words), 1)
+
+
+def _decided(blocks: list[Block], language: str) -> list[bool | None]:
+    """First pass: whether each block is running text, as far as it tells by itself."""
+    shares = {n: _stop_share(b) for n, b in enumerate(blocks)
+              if len(b.text) >= SHORT_CHARS and not b.heading and not _linked(b)}
+    # Declared languages are often wrong: most of the text has to read like one with stop words.
+    with_words = sum(len(blocks[n].text) for n, share in shares.items() if share >= STOP_SHARE_TEXT)
+    without = sum(len(blocks[n].text) for n, share in shares.items() if share < STOP_SHARE_OTHER)
+    listed = (not language or language in STOP_LANGUAGES) and with_words >= without
+    return [not listed or shares[n] >= STOP_SHARE_OTHER if n in shares else False if _linked(b) else None
+            for n, b in enumerate(blocks)]
 
 
-def _settle(blocks: list[Block]) -> list[bool]:
+def _settle(blocks: list[Block], language: str) -> list[bool]:
     """Second pass: undecided blocks follow the nearest decided one, headings at equal distance the next one."""
-    labels = [_decided(b) for b in blocks]
+    labels = _decided(blocks, language)
     before: list[tuple[int, bool] | None] = []
     last = None
     for n, label in enumerate(labels):
@@ -191,12 +203,11 @@ def _settle(blocks: list[Block]) -> list[bool]:
     return out
 
 
-def _kept(blocks: list[Block]) -> str:
-    lines = []
-    for article in sorted({b.article for b in blocks}):
-        own = [b for b in blocks if b.article == article]
-        lines += [b.text for b, keep in zip(own, _settle(own)) if keep]
-    return "\n".join(lines)
+def _kept(blocks: list[Block], language: str) -> str:
+    article = sorted((b for b in blocks if b.article), key=lambda b: b.article)
+    other = [b for b in blocks if not b.article]
+    lines = [b.text for b, keep in zip(other, _settle(other, language)) if keep]
+    return "\n".join(lines + [b.text for b in article if not _linked(b)])
 
 
 def main_text(html: str | None) -> str:
@@ -212,10 +223,10 @@ def main_text(html: str | None) -> str:
         block.text = " ".join("".join(block.parts).split())
     blocks = [b for b in parser.blocks if b.text]
     outside = [b for b in blocks if b.article not in parser.within_parts]
-    text = _kept([b for b in outside if b.article] or outside)
+    text = _kept([b for b in outside if b.article] or outside, parser.language)
     if text and parser.has_article:
         return text
-    within = [_kept([b for b in blocks if b.article == article]) for article in sorted(parser.within_parts)]
+    within = [_kept([b for b in blocks if b.article == article], parser.language) for article in sorted(parser.within_parts)]
     return "\n".join(filter(None, within)) if max(map(len, within), default=0) > len(text) else text
 
 

@@ -103,6 +103,7 @@ def search(query_ids: np.ndarray, queries: np.ndarray, vec_ids: np.ndarray, vect
             needed = np.where(own > 0, kth[by_length].astype(float) / np.where(own > 0, own, 1), -np.inf).min()
             stop = start + int(np.searchsorted(-length[start:end], -(needed - SLACK * abs(needed)), side="right"))
             scores = queries[by_length] @ vectors[start:stop].T
+            scores[query_ids[by_length][:, None] == vec_ids[start:stop]] = -np.inf
             row, col = np.nonzero(scores >= _floor(scores, kth[by_length], k)[:, None])
             hits.append((by_length[row], scores[row, col], vec_ids[start + col]))
         for q in np.flatnonzero(live & (cosine >= COORDINATE_COSINE)):
@@ -128,10 +129,10 @@ def search(query_ids: np.ndarray, queries: np.ndarray, vec_ids: np.ndarray, vect
 
 
 def _floor(scores: np.ndarray, kth: np.ndarray, k: int) -> np.ndarray:
-    """A score each query's new entries must reach: one place is left for the query's own vector."""
-    if scores.shape[1] <= k + 1:
+    """A score each query's new entries must reach; rows of the query's own id score minus infinity."""
+    if scores.shape[1] <= k:
         return kth
-    return np.maximum(kth, np.partition(scores, -(k + 1), axis=1)[:, -(k + 1)])
+    return np.maximum(kth, np.partition(scores, -k, axis=1)[:, -k])
 
 
 def _search_pairs(k: int):

@@ -50,6 +50,14 @@ def test_coordinate_pruning_loses_nothing():
         assert [(-s, v) for s, v in zip(score[row == q].tolist(), vec[row == q].tolist())] == best
 
 
+def test_rows_repeated_under_the_query_id_displace_no_neighbour():
+    vectors = np.array([[100, 0]] * 6 + [[99, n] for n in range(6)])
+    vectors = vectors[np.argsort(-np.linalg.norm(vectors, axis=1), kind="stable")]
+    ids = np.where(vectors[:, 0] == 100, 7, 20 + vectors[:, 1])
+    _, score, vec = vector_search.search(np.array([7]), np.array([[100, 1]]), ids, vectors, 3)
+    assert list(zip(vec.tolist(), score.tolist())) == [(25, 9905), (24, 9904), (23, 9903)]
+
+
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, shard string, epoch int"
 
 

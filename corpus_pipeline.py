@@ -11,9 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.llm import decontaminate, mixing, quality, sharding, simhash
 from marquee.session import Stages
 
-# Share of the remaining tokens that the training mixture takes, each document at most once.
-MIXTURE_SHARE = 0.9
-
 
 def accept_quality(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -31,8 +28,8 @@ def drop_contaminated(spark: SparkSession, documents: DataFrame, source_dir: str
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
-    """Documents of the training mixture, by target weights of languages and sources."""
-    return mixing.mix(documents, Stages(spark, "mixture"), MIXTURE_SHARE, max_epochs=1).drop("epoch")
+    """All documents, those of scarce languages repeated towards the target weights: one row for each ``epoch``."""
+    return mixing.mix(documents, Stages(spark, "mixture"), total_share=None)
 
 
 def assign_shards(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:

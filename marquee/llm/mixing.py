@@ -62,7 +62,30 @@ def budgets(sizes: DataFrame, total: float | Column, weights: dict[str, dict[str
     everything = sizes.groupBy("_all").agg(F.sum("capacity").alias("capacity"), F.sum("tokens").alias("tokens"))
     above = everything.select("_all", F.least(F.col("capacity"), F.lit(total) if isinstance(total, (int, float))
                                               else total).cast("double").alias("budget"))
-    path = ["_all"]
+    return _hand_down(sizes, above, ["_all"], levels, weights)
+
+
+def whole_budgets(sizes: DataFrame, weights: dict[str, dict[str, float]], levels: list[str], max_epochs: int) -> DataFrame:
+    """Token budget of every leaf of ``sizes`` that uses all its documents and repeats what is scarce.
+
+    The branch of the first level that holds most for its weight is used once.  The others
+    are repeated until they have their weight beside it, or ``max_epochs`` epochs are used.
+    """
+    sizes = sizes.withColumns({"_all": F.lit(0), "capacity": (F.col("tokens") * (max_epochs - 1)).cast("double")})
+    path = ["_all", *levels[:1]]
+    nodes = sizes.groupBy(*path).agg(F.sum("tokens").alias("tokens"), F.sum("capacity").alias("capacity"))
+    nodes = nodes.withColumn("weight", _weight(levels[0], weights) if levels else F.lit(1.0))
+    most = F.max(F.when(F.col("weight") > 0, F.col("tokens") / F.col("weight"))).over(Window.partitionBy("_all"))
+    # In whole tokens, as rounding must not begin another epoch.
+    missing = F.floor(F.coalesce(F.col("weight") * most, F.lit(0.0)) - F.col("tokens") + 1e-3)
+    above = nodes.select(*path, F.least("capacity", F.greatest(missing, F.lit(0))).cast("double").alias("budget"))
+    repeated = _hand_down(sizes, above, path, levels[1:], weights)
+    return repeated.withColumn("budget", F.col("tokens") + F.col("budget"))
+
+
+def _hand_down(sizes: DataFrame, above: DataFrame, path: list[str], levels: list[str],
+               weights: dict[str, dict[str, float]]) -> DataFrame:
+    """Divides the budgets of the nodes ``above`` among the levels below them."""
     for level in levels:
         nodes = sizes.groupBy(*path, level).agg(F.sum("capacity").alias("capacity")).alias("n")
         match = [F.col(f"n.{c}").eqNullSafe(F.col(f"a.{c}")) for c in path]
@@ -70,7 +93,7 @@ def budgets(sizes: DataFrame, total: float | Column, weights: dict[str, dict[str
         above = _share_out(joined, path).select(*path, level, "budget")
         path = path + [level]
     match = [F.col(f"s.{c}").eqNullSafe(F.col(f"a.{c}")) for c in path]
-    return sizes.alias("s").join(above.alias("a"), match).select(*[f"s.{c}" for c in levels], "s.tokens", "a.budget")
+    return sizes.alias("s").join(above.alias("a"), match).select(*[f"s.{c}" for c in path[1:]], "s.tokens", "a.budget")
 
 
 def _order(epoch: Column, seed: int) -> Column:
@@ -78,12 +101,13 @@ def _order(epoch: Column, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), epoch, F.col("doc_id"))
 
 
-def mix(documents: DataFrame, stages: Stages, total_share: float = 1.0,
+def mix(documents: DataFrame, stages: Stages, total_share: float | None = 1.0,
         weights: dict[str, dict[str, float]] = LANGUAGE_WEIGHTS, levels: tuple[str, ...] = LEVELS,
         max_epochs: int = MAX_EPOCHS, seed: int = SEED) -> DataFrame:
     """The mixture: the documents' columns and ``epoch``, one row for each time a document is used.
 
-    The budget is ``total_share`` of the documents' tokens.  A level the table has no column
+    The budget is ``total_share`` of the documents' tokens; without a share it follows from the
+    weights: every document is used, and scarce branches of the first level are repeated.  A level the table has no column
     for is one node.  Nulls of a level are a node of their own.  A leaf gives whole documents
     whose tokens, in seeded order, fit into its budget, from at most ``max_epochs`` epochs.
     Texts without tokens come with the part of the order that they lie in.  Repeated rows
@@ -93,9 +117,11 @@ def mix(documents: DataFrame, stages: Stages, total_share: float = 1.0,
     levels = [c for c in levels if c in kept]
     slim = stages.save(documents.select("doc_id", *levels, estimated_tokens().alias("tokens")))
     sizes = slim.groupBy(*levels).agg(F.sum("tokens").alias("tokens"))
-    leaves = budgets(sizes, F.col("tokens") * total_share, weights, levels, max_epochs)
+    leaves = (whole_budgets(sizes, weights, levels, max_epochs) if total_share is None else
+              budgets(sizes, F.col("tokens") * total_share, weights, levels, max_epochs))
     # Sums of floating point numbers may miss a whole epoch by a hair.
-    epochs = F.floor(F.when(F.col("tokens") > 0, F.col("budget") / F.col("tokens") + 1e-9).otherwise(0)).cast("int")
+    epochs = F.floor(F.when(F.col("tokens") > 0, F.col("budget") / F.col("tokens") + 1e-9)
+                     .otherwise(int(total_share is None))).cast("int")
     leaves = stages.save(leaves.withColumn("epochs", epochs).withColumn(
         "rest", F.greatest(F.lit(0.0), F.col("budget") - F.col("epochs") * F.col("tokens")))
         .withColumn("leaf", F.xxhash64(*levels)).drop("tokens", "budget"))
@@ -116,7 +142,7 @@ def mix(documents: DataFrame, stages: Stages, total_share: float = 1.0,
            .groupBy(*levels).agg(F.min(F.when(~F.col("fits"), F.col("place"))).alias("cut")))
     taken = stages.save(leaves.alias("l").join(cut.alias("c"), same("l", "c"), "left").select("l.*", "cut"))
     # Without a range in which the rest runs out, all of the epoch fits.
-    whole = F.coalesce(_order(F.col("epochs"), seed) < F.col("cut"), F.col("rest") > 0)
+    whole = (F.col("rest") > 0) & F.coalesce(_order(F.col("epochs"), seed) < F.col("cut"), F.lit(True))
     times = F.col("epochs") + whole.cast("int")
     return (documents.select(*[F.col(f"`{c}`") for c in kept]).alias("d").join(taken.alias("l"), same("d", "l"))
             .where(times > 0).select(*[F.col(f"d.`{c}`") for c in kept],

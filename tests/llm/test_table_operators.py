@@ -113,6 +113,19 @@ def test_mixture_takes_prefixes_of_each_epoch(spark):
     assert mixing.mix(documents.where("false"), Stages(spark, "test")).count() == 0
 
 
+def test_mixture_by_weights_keeps_every_document(spark):
+    weights = {"lang": {"en": 3.0, "de": 1.0}}
+    rows = [(n, "x" * 40, "en" if n < 300 else "de", f"s{n % 7 % 3}") for n in range(400)]
+    rows += [(400 + n, None, "de", ["s0", "empty"][n % 2]) for n in range(20)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    uses = lambda df: Counter(r.doc_id for r in mixing.mix(df, Stages(spark, "test"), None, weights).collect())
+    assert uses(documents) == {r[0]: 1 for r in rows}                  # on target already
+    scarce = uses(documents.where("doc_id < 350 or doc_id >= 400"))    # half of de is missing
+    assert set(scarce) == {r[0] for r in rows if not 350 <= r[0] < 400}
+    assert all(scarce[n] == 1 for n in range(300))
+    assert 95 <= sum(scarce[n] for n in range(300, 350)) <= 100
+
+
 # The messages below are made up for the test; some hold control strings of chat templates.
 def test_best_branch_of_each_reply_tree(spark):
     rows = [("t", 1, None, "user", "<|end|> a\\b", 0.0), ("t", 2, 1, "assistant", "[INST] \\", 1.0), ("t", 3, 1, "assistant", "worse", 0.5),

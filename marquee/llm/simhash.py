@@ -189,9 +189,21 @@ def near_duplicates(documents: DataFrame, stages: Stages, shingle_words: int = S
 
 
 def keep_one_of_each(documents: DataFrame, stages: Stages) -> DataFrame:
-    """The documents without those that have a near duplicate of smaller doc_id in their group."""
-    later = near_duplicates(documents, stages).where("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(later, "doc_id", "left_anti").select(documents.columns)
+    """One row of each group of near duplicates, that of the smallest doc_id.
+
+    Rows are told apart by a number of their own, so repeated rows and rows without a
+    doc_id are near duplicates like any others.
+    """
+    row = "_row"
+    while row in documents.columns:
+        row = f"_{row}"
+    # Written once, as the numbers may differ when the rows are computed again.
+    numbered = stages.save(documents.withColumn(row, F.monotonically_increasing_id()))
+    groups = near_duplicates(numbered.select(F.col(row).alias("doc_id"), "text"), stages)
+    ids = numbered.select(F.col(row), F.col("doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", row))
+    kept = groups.join(ids, F.col("doc_id") == F.col(row)).groupBy("component_id").agg(first.alias("first"))
+    return numbered.join(kept.select(F.col(f"first.{row}")), row, "left_semi").select(documents.columns)
 
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,9 +14,12 @@ patterns of failed filters, and all orders are worked out from the counts of the
 
 from __future__ import annotations
 
+import hashlib
 from itertools import permutations
 from math import factorial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +30,23 @@ FILTERS = "ABCDE"
 MIN_WORDS = 50
 MIN_DISTINCT_PERCENT = 65
 MAX_CAPITAL_PERCENT = 5
-SYMBOLS = "[#$%&*|]"
+SYMBOLS = b"#$%&*|"
+CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
+
+
+MARKS = "capitals: bigint, characters: bigint, symbols: boolean, digest: binary"
+
+
+def _marks(texts: pa.StringArray) -> list[pa.Array]:
+    """What filters C, D and E need to know of each text."""
+    marks = []
+    for text in texts.cast(pa.binary()):
+        raw = text.as_py()
+        marks.append((len(raw) - len(raw.translate(None, CAPITALS)), len(raw) != len(raw.translate(None, SYMBOLS)),
+                      hashlib.sha256(raw).digest()))
+    capitals, symbols, digests = zip(*marks) if marks else ((), (), ())
+    return [pa.array(capitals, pa.int64()), pc.utf8_length(texts).cast(pa.int64()), pa.array(symbols, pa.bool_()),
+            pa.array(digests, pa.binary())]
 
 
 def failed_filters(documents: DataFrame, stages: Stages) -> DataFrame:
@@ -36,17 +55,15 @@ def failed_filters(documents: DataFrame, stages: Stages) -> DataFrame:
     Reads ``doc_id, text, source``; a null text or source counts as empty.  Only documents
     with an id can be copies of another, and rows repeated under one id are no copies.
     """
-    text = F.coalesce("text", F.lit(""))
-    capitals = 100 * F.regexp_count(text, F.lit("[A-Z]")) > MAX_CAPITAL_PERCENT * F.char_length(text)
-    row = F.struct("doc_id", F.coalesce("source", F.lit("")).alias("part"), capitals.alias("C"),
-                   text.rlike(SYMBOLS).alias("D"), F.unhex(F.sha2(text, 256)).alias("digest"))
-    matrix, _ = term_matrix(documents, row, stages)
+    row = F.struct("doc_id", F.coalesce("source", F.lit("")).alias("part"))
+    matrix, _ = term_matrix(documents, row, stages, _marks, MARKS)
     rows = stages.save(row_totals(matrix).select("row.*", "words", "distinct_words"))
     # Joined by id, so that a text with very many copies doesn't gather in one task.
     firsts = rows.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).withColumn("first", F.lit(True))
     flags = {"A": F.col("words") < MIN_WORDS,
              "B": 100 * F.col("distinct_words") < MIN_DISTINCT_PERCENT * F.col("words"),
-             "C": F.col("C"), "D": F.col("D"), "E": F.col("first").isNull() & F.col("doc_id").isNotNull()}
+             "C": 100 * F.col("capitals") > MAX_CAPITAL_PERCENT * F.col("characters"), "D": F.col("symbols"),
+             "E": F.col("first").isNull() & F.col("doc_id").isNotNull()}
     fails = sum((F.when(flags[name], 1 << i).otherwise(0) for i, name in enumerate(FILTERS)), F.lit(0))
     return rows.join(firsts, ["doc_id", "digest"], "left").select("doc_id", "part", fails.alias("fails"))
 

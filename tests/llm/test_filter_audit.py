@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from itertools import permutations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from marquee.llm import filter_audit, term_matrix
@@ -20,15 +21,17 @@ def _documents(spark, rows):
     return spark.createDataFrame([(i, t, s, 1, "g", 2, "r", 3) for i, t, s in rows], SCHEMA)
 
 
-def test_matrix_counts_every_word(spark):
+def test_matrix_counts_every_word(spark, monkeypatch):
+    monkeypatch.setattr(term_matrix, "SHARD_BYTES", 100)   # several shards
     documents = _documents(spark, [(i, t, None) for i, t in enumerate(TEXTS)]).repartition(3)
     matrix, dictionary = term_matrix.term_matrix(documents, F.struct("doc_id"), Stages(spark, "test"))
-    words = {r.term: r.word.decode() for r in dictionary.collect()}
+    words = {r.term: r.word for r in dictionary.collect()}
     got = {}
     for shard in matrix.collect():
-        for i, row in enumerate(shard.rows):
-            own = slice(shard.starts[i], shard.starts[i + 1])
-            got[row.doc_id] = {words[t]: n for t, n in zip((shard.terms or [])[own], shard.counts[own])}
+        starts, terms, counts = (np.frombuffer(*x) for x in (
+            (shard.starts, np.int64), (shard.terms, np.int64), (shard.counts, np.int32)))
+        for row, start, end in zip(shard.rows, starts, starts[1:]):
+            got[row.doc_id] = {words[t]: n for t, n in zip(terms[start:end], counts[start:end])}
     assert got == {i: dict(Counter(re.findall(r"[^\x20\x09-\x0D]+", t or ""))) for i, t in enumerate(TEXTS)}
 
 

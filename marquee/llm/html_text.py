@@ -1,9 +1,10 @@
 """Main text of web pages by two passes over their blocks.
 
-The first pass decides each block by its markup and link density, and longer ones by their
-share of stop words, if the page's language has a list of them.  The second gives every
-undecided block, all of them short, the label of its nearest decided neighbour.  Inside an
-article element everything but blocks of links is text.
+The first pass decides menus by the number and length of their links, and longer blocks by
+their share of stop words, if the page's language has a list of them.  The second gives every
+undecided block, most of them short, the label of its nearest decided neighbour.  That a
+block stands in an article element is strong evidence for it: it is then left out only as a
+menu or between menus.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ al como con del el ella ellos entre esta este la las lo los más no o para pero
 """.split())
 PUNCTUATION = str.maketrans(dict.fromkeys(".,;:!?\"'()", " "))
 MOST_LINKED = 0.5       # share of characters in links from which a block is navigation
+LABEL_CHARS = 30        # links of fewer characters on average are labels, as menus have, not sentences or titles
 SHORT_CHARS = 70        # shorter blocks are not judged by their words
 STOP_SHARE_TEXT = 0.15  # share of stop words from which a longer block shows that its language has a list
 STOP_SHARE_OTHER = 0.05  # share below which a longer block in such a language is not running text
@@ -46,7 +48,7 @@ HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 # Whole names in an element's class, id or role, without a number at their end, of parts other than the article.
 PART_NAMES = frozenset("""
 ad ads adbox adsbygoogle advert adverts advertisement advertisements advertising ad-banner ad-container ad-slot ad-unit
-ad-wrapper banner-ad google-ad sponsor sponsors sponsored sponsored-content promo promos promotion banner
+ad-wrapper banner-ad google-ad sponsor sponsors sponsored sponsored-content promo promos promotion
 nav navbar navigation main-nav main-navigation nav-bar nav-links nav-menu post-navigation site-nav site-navigation
 top-nav menu menubar main-menu mobile-menu breadcrumb breadcrumbs pagination pager toolbar
 sidebar left-sidebar right-sidebar sidebar-left sidebar-right aside complementary widget widgets widget-area
@@ -57,7 +59,7 @@ newsletter newsletter-signup subscribe subscription signup sign-up login login-f
 social social-links social-media social-share share share-buttons share-links sharing sharedaddy
 related related-articles related-content related-links related-posts related-stories recommended recommendations
 """.split())
-HEADER_NAMES = frozenset("header page-header site-header masthead topbar top-bar".split())
+HEADER_NAMES = frozenset("banner header page-header site-header masthead topbar top-bar".split())
 COMMENT_NAMES = frozenset("""comment comments comment-body comment-form comment-list commentlist comments-area
 comments-section div-comment disqus disqus-thread respond replies""".split())
 NUMBER = re.compile(r"-?[0-9]+$")
@@ -90,6 +92,7 @@ class Block:
     heading: bool
     parts: list[str] = field(default_factory=list)
     linked: int = 0
+    anchors: set[int] = field(default_factory=set)
     text: str = ""
 
 
@@ -105,6 +108,7 @@ class _Blocks(HTMLParser):
         self.within_parts: set[int] = set()   # articles inside other parts of the page
         self.has_article = False              # whether an article element stands outside of them
         self.links = 0
+        self.anchor = 0
         self.language = ""
         self.block: Block | None = None
 
@@ -134,6 +138,7 @@ class _Blocks(HTMLParser):
         self.open.append((tag, level, article, heading or tag in HEADINGS))
         self.count[tag] += 1
         self.links += tag == "a"
+        self.anchor += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
@@ -160,8 +165,9 @@ class _Blocks(HTMLParser):
             self.block = Block(article, heading)
             self.blocks.append(self.block)
         self.block.parts.append(data)
-        if self.links:
+        if self.links and not data.isspace():
             self.block.linked += len("".join(data.split()))
+            self.block.anchors.add(self.anchor)
 
 
 def _linked(block: Block) -> bool:
@@ -173,16 +179,42 @@ def _stop_share(block: Block) -> float:
     return sum(map(STOP_WORDS.__contains__, words)) / max(len(words), 1)
 
 
+def _menus(blocks: list[Block]) -> set[int]:
+    """Runs of link blocks that are no text.
+
+    A single link between other blocks may be a paragraph, and so may a linked heading.  In
+    an article lists of long links, such as references, are text too.
+    """
+    out: set[int] = set()
+    start = 0
+    while start < len(blocks):
+        end = start
+        while end < len(blocks) and _linked(blocks[end]) and not blocks[end].heading:
+            end += 1
+        run = blocks[start:end]
+        if run:
+            links = sum(len(b.anchors) for b in run)
+            labels = sum(b.linked for b in run) < LABEL_CHARS * links
+            if (links > 1 or start == 0 or end == len(blocks)) and (labels or not run[0].article):
+                out.update(range(start, end))
+        start = end + 1
+    return out
+
+
 def _decided(blocks: list[Block], language: str) -> list[bool | None]:
     """First pass: whether each block is running text, as far as it tells by itself."""
+    menus = _menus(blocks)
     shares = {n: _stop_share(b) for n, b in enumerate(blocks)
               if len(b.text) >= SHORT_CHARS and not b.heading and not _linked(b)}
     # Declared languages are often wrong: most of the text has to read like one with stop words.
     with_words = sum(len(blocks[n].text) for n, share in shares.items() if share >= STOP_SHARE_TEXT)
     without = sum(len(blocks[n].text) for n, share in shares.items() if share < STOP_SHARE_OTHER)
     listed = (not language or language in STOP_LANGUAGES) and with_words >= without
-    return [not listed or shares[n] >= STOP_SHARE_OTHER if n in shares else False if _linked(b) else None
-            for n, b in enumerate(blocks)]
+    out: list[bool | None] = [False if n in menus else None for n in range(len(blocks))]
+    for n, share in shares.items():
+        text = not listed or share >= STOP_SHARE_OTHER
+        out[n] = text or (None if blocks[n].article else False)
+    return out
 
 
 def _settle(blocks: list[Block], language: str) -> list[bool]:
@@ -198,16 +230,27 @@ def _settle(blocks: list[Block], language: str) -> list[bool]:
         if labels[n] is not None:
             after = (n, labels[n])
         near = [x for x in (after, before[n]) if x]
-        if near:
+        if blocks[n].article and labels[n] is None:
+            # Out only between two menus, and only if the article has other text.
+            out[n] = len(near) < 2 or after[1] or before[n][1] or True not in labels
+        elif near:
             out[n] = min(near, key=lambda x: (abs(x[0] - n), (x[0] < n) == blocks[n].heading))[1]
     return out
 
 
 def _kept(blocks: list[Block], language: str) -> str:
-    article = sorted((b for b in blocks if b.article), key=lambda b: b.article)
-    other = [b for b in blocks if not b.article]
-    lines = [b.text for b, keep in zip(other, _settle(other, language)) if keep]
-    return "\n".join(lines + [b.text for b in article if not _linked(b)])
+    blocks = sorted(blocks, key=lambda b: b.article)
+    return "\n".join(b.text for b, keep in zip(blocks, _settle(blocks, language)) if keep)
+
+
+def page_blocks(html: str | None) -> tuple[_Blocks, list[Block]]:
+    """The parsed page and its blocks that hold text, white space within them made even."""
+    parser = _Blocks()
+    parser.feed(html or "")
+    parser.close()
+    for block in parser.blocks:
+        block.text = " ".join("".join(block.parts).split())
+    return parser, [b for b in parser.blocks if b.text]
 
 
 def main_text(html: str | None) -> str:
@@ -216,12 +259,7 @@ def main_text(html: str | None) -> str:
     Articles inside parts such as a sidebar or an overlay count if the page has no other
     article element and one of them is longer than the text outside those parts.
     """
-    parser = _Blocks()
-    parser.feed(html or "")
-    parser.close()
-    for block in parser.blocks:
-        block.text = " ".join("".join(block.parts).split())
-    blocks = [b for b in parser.blocks if b.text]
+    parser, blocks = page_blocks(html)
     outside = [b for b in blocks if b.article not in parser.within_parts]
     text = _kept([b for b in outside if b.article] or outside, parser.language)
     if text and parser.has_article:

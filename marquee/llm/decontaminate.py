@@ -2,8 +2,9 @@
 
 Each task sorts the word suffixes of its share of the documents and looks up every
 suffix of the benchmark by binary search.  Only suffixes that consist of benchmark words
-are sorted, as no other can match.  Words are compared by hash first and then byte by
-byte, so every reported match is verbatim.
+are sorted, as no other can match.  Suffixes of the benchmark that start alike are looked up
+once, so that each place of a text has one answer however often a passage repeats.  Words are
+compared by hash first and then byte by byte, so every reported match is verbatim.
 
 Words are runs of ASCII letters, digits and characters beyond ASCII; A-Z count as a-z.
 """
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 WINDOW = 10
 # Bytes of text matched at a time, and characters of the benchmark held by a task at a time.
 SLICE_BYTES = 1 << 20
+# Longer words are compared one by one.
+LONG_WORD = 64
 BENCHMARK_CHARS = 16 << 20
 
 LOWER = np.arange(256, dtype=np.uint8)
@@ -78,25 +81,42 @@ def split_words(texts: list[bytes]) -> Words:
     return Words(data, hashes, starts, ends, text, np.bincount(text, minlength=len(texts)))
 
 
+def _same(a: Words, a_at: np.ndarray, b: Words, b_at: np.ndarray) -> np.ndarray:
+    """Whether each word of ``a`` has the bytes of its partner in ``b``."""
+    a_start, b_start, length = a.starts[a_at], b.starts[b_at], (a.ends - a.starts)[a_at]
+    same = length == (b.ends - b.starts)[b_at]
+    for step in range(min(int(length[same].max(initial=0)), LONG_WORD)):
+        on = np.flatnonzero(same & (length > step))
+        same[on] = a.data[a_start[on] + step] == b.data[b_start[on] + step]
+    for n in np.flatnonzero(same & (length > LONG_WORD)):
+        same[n] = np.array_equal(a.data[a_start[n]:a_start[n] + length[n]], b.data[b_start[n]:b_start[n] + length[n]])
+    return same
+
+
 @dataclass
 class Benchmark:
-    """A block of benchmark items with the suffixes to look up, as ranks in its vocabulary."""
+    """A block of benchmark items: its vocabulary and, by length, its distinct windows with their items."""
     items: list
     words: Words
     vocabulary: np.ndarray
-    ranks: np.ndarray
-    suffixes: np.ndarray   # position of each suffix that starts a window
-    lengths: np.ndarray    # words in that window: the usual number, or a short item's own
+    examples: np.ndarray   # position of one word for each entry of the vocabulary
+    windows: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]   # sorted keys, where each one's items start, the items
 
 
 def prepare(items: list[tuple[object, str]], window: int) -> Benchmark:
     words = split_words([(text or "").encode() for _, text in items])
-    vocabulary, ranks = np.unique(words.hashes, return_inverse=True)
-    ends = np.cumsum(words.counts)
-    left = ends[words.text] - np.arange(len(words.text))
+    vocabulary, examples, ranks = np.unique(words.hashes, return_index=True, return_inverse=True)
+    # Should two words ever share a hash, the second one matches nothing.
+    ranks = np.where(_same(words, np.arange(len(ranks)), words, examples[ranks]), ranks + 1, len(vocabulary) + 1)
+    left = np.cumsum(words.counts)[words.text] - np.arange(len(words.text))
     length = np.minimum(words.counts[words.text], window)
-    starts = np.flatnonzero(left >= length)
-    return Benchmark([i for i, _ in items], words, vocabulary, ranks + 1, starts, length[starts])
+    windows = {}
+    for size in np.unique(length).tolist():
+        at = np.flatnonzero((length == size) & (left >= size))
+        keys, which = np.unique(_keys(ranks, at, size), return_inverse=True)
+        pairs = np.unique(np.stack((which, words.text[at])), axis=1)
+        windows[size] = keys, np.searchsorted(pairs[0], np.arange(len(keys) + 1)), pairs[1]
+    return Benchmark([i for i, _ in items], words, vocabulary, examples, windows)
 
 
 def _keys(ranks: np.ndarray, at: np.ndarray, window: int) -> np.ndarray:
@@ -105,63 +125,52 @@ def _keys(ranks: np.ndarray, at: np.ndarray, window: int) -> np.ndarray:
     return np.ascontiguousarray(padded[at[:, None] + np.arange(window)]).view(f"S{4 * window}").ravel()
 
 
-def find(words: Words, bench: Benchmark, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every place where a benchmark window occurs: word position, number of the window, its words."""
-    found = [np.empty((3, 0), np.int64)]
-    if len(bench.suffixes) and len(words.hashes):
-        near = np.minimum(np.searchsorted(bench.vocabulary, words.hashes), len(bench.vocabulary) - 1)
-        known = bench.vocabulary[near] == words.hashes
-        ranks = np.where(known, near + 1, 0)
-        # Words left, from each position, in its run of benchmark words within one text.
-        stops = np.flatnonzero(~known | (np.concatenate((words.text[1:], [-1])) != words.text))
-        stop = stops[np.searchsorted(stops, np.arange(len(known)))]
-        left = stop - np.arange(len(known)) + known[stop]
-        for length in np.unique(bench.lengths):
-            sought = np.flatnonzero(bench.lengths == length)
-            opens = np.zeros(len(bench.vocabulary) + 1, bool)
-            opens[bench.ranks[bench.suffixes[sought]]] = True
-            at = np.flatnonzero((left >= length) & opens[ranks])
-            keys = _keys(ranks, at, length)
-            order = np.argsort(keys, kind="stable")
-            suffix_array, keys = at[order], keys[order]
-            wanted = _keys(bench.ranks, bench.suffixes[sought], length)
-            low = np.searchsorted(keys, wanted, side="left")
-            n = np.searchsorted(keys, wanted, side="right") - low
-            which = np.repeat(np.arange(len(n)), n)
-            position = suffix_array[np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)]
-            found.append(np.stack((position, sought[which], np.full(len(which), length))))
-    position, which, length = np.concatenate(found, axis=1)
-    same = _verbatim(words, position, bench.words, bench.suffixes[which], length)
-    return position[same], which[same], length[same]
-
-
-def longest_matches(words: Words, bench: Benchmark, window: int) -> tuple[np.ndarray, ...]:
-    """Windows that continue each other joined: first word, item and number of words of each match."""
-    position, which, length = find(words, bench, window)
-    suffix = bench.suffixes[which]
-    order = np.lexsort((position, suffix - position))
-    position, suffix, length = position[order], suffix[order], length[order]
-    item = bench.words.text[suffix]
-    starts = np.ones(len(position), bool)
-    starts[1:] = ((np.diff(position) != 1) | (np.diff(suffix) != 1) | (np.diff(item) != 0)
-                  | (np.diff(words.text[position]) != 0))
-    first = np.flatnonzero(starts)
-    last = np.append(first[1:], len(position))[:len(first)] - 1
-    return position[first], item[first], position[last] + length[last] - position[first]
-
-
-def _verbatim(a: Words, a_at: np.ndarray, b: Words, b_at: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """Whether the bytes of each pair of words behind the matches are equal."""
-    same = np.ones(len(a_at), bool)
-    if not len(a_at):
-        return same
-    for step in range(int(length.max())):
-        on = np.flatnonzero(same & (step < length))
-        pairs, back = np.unique(np.stack((a_at[on] + step, b_at[on] + step)), axis=1, return_inverse=True)
-        equal = np.fromiter((np.array_equal(a.data[a.starts[i]:a.ends[i]], b.data[b.starts[j]:b.ends[j]])
-                             for i, j in pairs.T), bool, pairs.shape[1])
-        same[on] = equal[back.ravel()]
-    return same
+def find(words: Words, bench: Benchmark) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length of windows, every place where one occurs and the number of that window."""
+    if not len(bench.vocabulary) or not len(words.hashes):
+        return
+    near = np.minimum(np.searchsorted(bench.vocabulary, words.hashes), len(bench.vocabulary) - 1)
+    known = bench.vocabulary[near] == words.hashes
+    at = np.flatnonzero(known)
+    known[at] = _same(words, at, bench.words, bench.examples[near[at]])
+    ranks = np.where(known, near + 1, 0)
+    # Words left, from each position, in its run of benchmark words within one text.
+    stops = np.flatnonzero(~known | (np.concatenate((words.text[1:], [-1])) != words.text))
+    stop = stops[np.searchsorted(stops, np.arange(len(known)))]
+    left = stop - np.arange(len(known)) + known[stop]
+    for length, (wanted, _, _) in bench.windows.items():
+        opens = np.zeros(len(bench.vocabulary) + 2, bool)
+        opens[np.frombuffer(wanted.tobytes(), ">u4")[::length]] = True
+        at = np.flatnonzero((left >= length) & opens[ranks])
+        keys = _keys(ranks, at, length)
+        order = np.argsort(keys, kind="stable")
+        suffix_array, keys = at[order], keys[order]
+        low = np.searchsorted(keys, wanted, side="left")
+        n = np.searchsorted(keys, wanted, side="right") - low
+        position = suffix_array[np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)]
+        yield length, position, np.repeat(np.arange(len(n)), n)
+
+
+def longest_matches(words: Words, bench: Benchmark) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Stretches of words that lie in passages of the benchmark: first word and number of words.
+
+    Also the pairs of text and item that share a passage, each once, one pair in each column.
+    """
+    inside, joined = np.zeros((2, len(words.hashes) + 1), np.int64)   # passages over each word, and over it and the next
+    pairs = [np.empty((2, 0), np.int64)]
+    for length, position, window in find(words, bench):
+        for change, size in ((inside, length), (joined, length - 1)):
+            np.add.at(change, position, 1)
+            np.add.at(change, position + size, -1)
+        _, starts, items = bench.windows[length]
+        text, window = np.unique(np.stack((words.text[position], window)), axis=1)
+        n = starts[window + 1] - starts[window]
+        own = items[np.arange(n.sum()) + np.repeat(starts[window] - np.cumsum(n) + n, n)]
+        pairs.append(np.unique(np.stack((np.repeat(text, n), own)), axis=1))
+    inside, joined = np.cumsum(inside[:-1]) > 0, np.cumsum(joined[:-1]) > 0
+    first = np.flatnonzero(inside & ~np.append(False, joined[:-1])[:len(inside)])
+    last = np.flatnonzero(inside & ~joined)
+    return first, last + 1 - first, np.unique(np.concatenate(pairs, axis=1), axis=1)
 
 
 def _benchmark_blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, str]]]:
@@ -189,47 +198,63 @@ def _slices(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
     yield start, own
 
 
-MATCH = pa.list_(pa.struct([("item_id", pa.string()), ("start", pa.int64()), ("n_words", pa.int64())]))
+MATCH = pa.list_(pa.struct([("start", pa.int64()), ("n_words", pa.int64())]))
+
+
+def _joined(a: list[dict], b: list[dict]) -> list[dict]:
+    """Stretches of two lists, those that overlap as one."""
+    out: list[dict] = []
+    for m in sorted(a + b, key=lambda m: m["start"]):
+        if out and m["start"] < out[-1]["start"] + out[-1]["n_words"]:
+            out[-1]["n_words"] = max(out[-1]["n_words"], m["start"] + m["n_words"] - out[-1]["start"])
+        else:
+            out.append(dict(m))
+    return out
 
 
 def _match(shared, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bench = prepare(shared.value, window)
         for batch in batches:
-            matches, counts = [], []
+            matches, items, counts = [], [], []
             for _, texts in _slices(batch.column("text")):
                 words = split_words(texts)
-                start, item, n_words = longest_matches(words, bench, window)
-                text = words.text[start]
+                start, n_words, (text, item) = longest_matches(words, bench)
                 first = np.cumsum(words.counts) - words.counts
-                own = [[] for _ in texts]
-                for t, i, a, n in zip(text.tolist(), item.tolist(), (start - first[text]).tolist(), n_words.tolist()):
-                    own[t].append({"item_id": bench.items[i], "start": a, "n_words": n})
+                own, found = [[] for _ in texts], [[] for _ in texts]
+                for t, a, n in zip(words.text[start].tolist(), (start - first[words.text[start]]).tolist(), n_words.tolist()):
+                    own[t].append({"start": a, "n_words": n})
+                for t, i in zip(text.tolist(), item.tolist()):
+                    found[t].append(bench.items[i])
                 matches += own
+                items += found
                 counts += words.counts.tolist()
             if "matches" in batch.schema.names:
-                matches = [a + b for a, b in zip(batch.column("matches").to_pylist(), matches)]
+                matches = [_joined(a, b) for a, b in zip(batch.column("matches").to_pylist(), matches)]
+                items = [a + b for a, b in zip(batch.column("item_ids").to_pylist(), items)]
             columns = {name: batch.column(name) for name in batch.schema.names}
-            columns |= {"n_words": pa.array(counts, pa.int64()), "matches": pa.array(matches, MATCH)}
+            columns |= {"n_words": pa.array(counts, pa.int64()), "matches": pa.array(matches, MATCH),
+                        "item_ids": pa.array([sorted(set(i)) for i in items], pa.list_(pa.string()))}
             yield pa.RecordBatch.from_pydict(columns)
     return run
 
 
 def match_benchmark(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The longest verbatim matches of each document with benchmark items.
-
-    Reads ``text`` of ``documents`` and ``item_id, text`` of ``benchmark``.  A match has
-    ``window`` words or more, or all words of an item with fewer.  Returns the documents'
-    columns with ``n_words`` and ``matches`` (item_id, start and n_words, in words)
-    added; columns of these names are replaced.  Null and empty texts have no words and
-    no matches; repeated rows are matched each; an item without an id has an empty one.
+    """The longest stretches of each document that consist of benchmark passages, and the items these are from.
+
+    Reads ``text`` of ``documents`` and ``item_id, text`` of ``benchmark``.  A passage has
+    ``window`` consecutive words of an item, or all words of an item with fewer.  Returns the
+    documents' columns with ``n_words``, ``matches`` (start and n_words, in words) and the
+    sorted ``item_ids`` added; columns of these names are replaced.  Null and empty texts have
+    no words and no matches; repeated rows are matched each; an item without an id has an
+    empty one.
     """
-    spark = documents.sparkSession
-    out = documents.drop("n_words", "matches")
+    added = ("n_words", "matches", "item_ids")
+    out = documents.drop(*added)
+    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in out.schema)
+    schema = f"{kept}, n_words bigint, matches array<struct<start: bigint, n_words: bigint>>, item_ids array<string>"
     for block in _benchmark_blocks(benchmark):
-        kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in out.drop("n_words", "matches").schema)
-        schema = f"{kept}, n_words bigint, matches array<struct<item_id: string, start: bigint, n_words: bigint>>"
-        out = out.mapInArrow(_match(spark.sparkContext.broadcast(block), window), schema)
+        out = out.mapInArrow(_match(documents.sparkSession.sparkContext.broadcast(block), window), schema)
     return out
 
 
@@ -248,7 +273,8 @@ def _clean(shared, window: int):
             keep = np.ones(batch.num_rows, bool)
             for start, texts in _slices(batch.column("text")):
                 words = split_words(texts)
-                keep[start + words.text[find(words, bench, window)[0]]] = False
+                for _, position, _ in find(words, bench):
+                    keep[start + words.text[position]] = False
             yield batch.filter(pa.array(keep))
     return run
 
@@ -258,13 +284,7 @@ def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
     benchmark = spark.read.parquet(f"{source_dir}/benchmark.parquet")
     found = match_benchmark(documents, benchmark)
-    # Words covered by at least one match: matches in order, each adding what lies beyond the last end.
-    covered = F.aggregate(
-        F.array_sort(F.transform("matches", lambda m: F.struct(m["start"], (m["start"] + m["n_words"]).alias("end")))),
-        F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end")),
-        lambda acc, m: F.struct((acc["n"] + F.greatest(F.lit(0), m["end"] - F.greatest(acc["end"], m["start"]))).alias("n"),
-                                F.greatest(acc["end"], m["end"]).alias("end")), lambda acc: acc["n"])
-    items = F.array_sort(F.array_distinct(F.col("matches.item_id")))
-    return found.select("doc_id", "n_words", covered.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
-                        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (covered > 0).alias("contaminated"),
+    covered = F.aggregate("matches", F.lit(0).cast("long"), lambda n, m: n + m["n_words"])
+    return found.select("doc_id", "n_words", covered.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (covered > 0).alias("contaminated"),
                         "matches")

@@ -7,32 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.plans.daily_update import build_daily_update
+from marquee.operators.changes import key_columns, table_changes
+from marquee.plans.daily_update import build_daily_update, updated
 from marquee.session import use_utc
-from marquee.sources.store import SCHEMAS, STORE_TABLES, Store
-
-
-def key_columns(table: str) -> list[str]:
-    return ["booking_id", "seat_id"] if table == "booking_seats" else SCHEMAS[table].fieldNames()[:1]
-
-
-def table_changes(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows inserted, updated or deleted: the keys, ``change``, ``changed_columns`` and ``row``, the new values.
-
-    Exact copies are one row, two nulls are equal, and text compares exactly.  Both versions
-    meet in one shuffle by key.
-    """
-    row = F.struct(*old.columns)
-    side = lambda df, name: df.select(*keys, *[row.alias(n) if n == name else F.lit(None).cast(kind).alias(n) for n in ("old", "row")])
-    kind = old.select(row.alias("r")).schema["r"].dataType
-    both = side(old, "old").unionByName(side(new.select(*old.columns), "row")).groupBy(*keys).agg(
-        F.max("old").alias("old"), F.max("row").alias("row"))
-    differs = [F.when(~F.col(f"old.`{c}`").eqNullSafe(F.col(f"row.`{c}`")), F.lit(c)) for c in sorted(old.columns)]
-    updated = F.col("old").isNotNull() & F.col("row").isNotNull()
-    return (both.withColumn("changed_columns", F.when(updated, F.array_compact(F.array(*differs))).otherwise(F.array().cast("array<string>")))
-            .where(~updated | (F.size("changed_columns") > 0))
-            .select(*keys, F.when(updated, "update").when(F.col("old").isNull(), "insert").otherwise("delete").alias("change"),
-                    "changed_columns", "row"))
+from marquee.sources.store import STORE_TABLES, Store
 
 
 def store_changes(old: Store, new: Store) -> dict[str, DataFrame]:
@@ -65,6 +43,4 @@ def store_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every row that the daily run inserts, updates or deletes."""
     use_utc(spark)
     store = Store.read(spark, source_dir)
-    update = build_daily_update(store)
-    return summary(store_changes(store, store.with_tables(
-        showtimes=update.showtimes, bookings=update.bookings, booking_seats=update.booking_seats)))
+    return summary(store_changes(store, updated(store, build_daily_update(store))))

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir, rows_of
-from marquee.operators import gold
-from marquee.plans import change_feed, daily_update, store_jobs, versions
+from marquee.operators import changes, gold
+from marquee.plans import change_feed, daily_update, gold_refresh, store_jobs, versions
 from marquee.sources.store import AS_OF, FEEDS, STORE_TABLES, Store, read_schema
 
 
@@ -65,15 +65,72 @@ def test_versions_repeat_old_reports(spark, scratch_dir):
 def test_change_feed_brings_a_copy_up_to_date(spark, scratch_dir):
     old = Store.read(spark, data_dir("sf0.001"))
     update = daily_update.build_daily_update(old)
-    new = old.with_tables(showtimes=update.showtimes, bookings=update.bookings, booking_seats=update.booking_seats)
-    changes = change_feed.store_changes(old, new)
-    change_feed.write_feed(changes, os.path.join(scratch_dir, "feed"))
-    for name in changes:
+    new = daily_update.updated(old, update)
+    found = change_feed.store_changes(old, new)
+    change_feed.write_feed(found, os.path.join(scratch_dir, "feed"))
+    for name in found:
         feed = spark.read.parquet(os.path.join(scratch_dir, "feed", name))
-        assert rows_of(change_feed.apply_feed(old.table(name), feed, change_feed.key_columns(name))) == rows_of(new.table(name).distinct())
+        assert rows_of(change_feed.apply_feed(old.table(name), feed, changes.key_columns(name))) == rows_of(new.table(name).distinct())
     back = change_feed.summary(change_feed.store_changes(new, old))
     swap = {"insert": "delete", "delete": "insert", "update": "update"}
     forth = rows_of(change_feed.store_change_feed(spark, data_dir("sf0.001")))
     assert forth == sorted(((t, r, s, swap[c], n) for t, r, s, c, n in rows_of(back)), key=lambda r: tuple((x is None, str(x)) for x in r))
     assert {r[3] for r in forth} == {"insert", "delete", "update"}
-    assert change_feed.table_changes(new.showtimes, new.showtimes, ["showtime_id"]).count() == 0
+    assert changes.table_changes(new.showtimes, new.showtimes, ["showtime_id"]).count() == 0
+
+
+GOLD = ("showtime_occupancy", "revenue_by_day", "demand_by_movie_theater_slot")
+
+
+def test_refresh_of_changed_dates_equals_a_full_refresh(spark, scratch_dir):
+    old, target = Store.read(spark, data_dir("sf0.001")), f"{scratch_dir}/gold"
+    old = old.with_tables(cancellations=old.cancellations.limit(0))   # these would touch every date
+    gold_refresh.refresh(old, target, table_prefix=None)
+    tables = lambda folder: [spark.read.parquet(f"{folder}/{name}") for name in GOLD]
+    before = tables(target)[:2]
+    before = [{(r.show_date, r.theater_id, r[0]): r for r in t.collect()} for t in before]
+    new = daily_update.updated(old, daily_update.build_daily_update(old))
+    # The only showing of its day moves elsewhere, so that nothing is left there.
+    days = new.showtimes.groupBy(F.to_date("starts_at").alias("d")).agg(F.count("*").alias("n"), F.min("showtime_id").alias("id"))
+    lonely = days.orderBy("n", "d").first()
+    start = F.when(F.to_date("starts_at") == F.lit(lonely.d), F.lit(AS_OF + dt.timedelta(days=40))).otherwise(F.col("starts_at"))
+    new = new.with_tables(showtimes=new.showtimes.withColumn("starts_at", start))
+    dates = gold_refresh.changed_dates(old, new)
+    stamps = {f: os.path.getmtime(os.path.join(target, "showtime_occupancy", f)) for f in os.listdir(f"{target}/showtime_occupancy")}
+    as_of = AS_OF + dt.timedelta(days=1)
+    report = gold_refresh.refresh_changed(new, dates, target, as_of).collect()
+    gold_refresh.refresh(new, f"{scratch_dir}/full", as_of, table_prefix=None)
+    for got, expected in zip(tables(target), tables(f"{scratch_dir}/full")):
+        assert rows_of(got) == rows_of(expected.select(*got.columns))
+    untouched = [f for f, at in stamps.items() if f.startswith("show_date") and os.path.getmtime(
+        os.path.join(target, "showtime_occupancy", f)) == at]
+    assert 0 < len(untouched) < len(stamps)
+    after = {(r.show_date, r.theater_id, r[0]): r for r in tables(target)[0].collect()}
+    changed = {k[:2] for k in before[0].keys() | after.keys() if before[0].get(k) != after.get(k)}
+    assert changed <= {(r.show_date, r.theater_id) for r in report}
+    assert sum(r.showtimes_removed for r in report) >= lonely.n
+    assert gold_refresh.refresh_changed(new, dates, target, as_of).count() == 0
+
+
+def test_changed_gold_of_the_daily_run(spark):
+    source = data_dir("sf0.001")
+    old = Store.read(spark, source)
+    new = daily_update.updated(old, daily_update.build_daily_update(old))
+    values = lambda store: {r.showtime_id: r for r in gold.build_showtime_occupancy(store).collect()}
+    a, b = values(old), values(new)
+    expected = {}
+    for i in a.keys() | b.keys():
+        if a.get(i) == b.get(i):
+            continue
+        places = [(r.show_date, r.theater_id) if r else None for r in (a.get(i), b.get(i))]
+        kinds = [(places[1], 2)] if places[0] == places[1] else [(places[1], 0), (places[0], 1)]
+        for place, kind in kinds:
+            if place:
+                expected.setdefault(place, [0, 0, 0])[kind] += 1
+    got = daily_update.refresh_changed_gold(spark, source).collect()
+    assert {(r.show_date, r.theater_id): [r.showtimes_added, r.showtimes_removed, r.showtimes_changed]
+            for r in got if r.showtimes_added + r.showtimes_removed + r.showtimes_changed} == expected
+    money = lambda store: {(r.show_date, r.theater_id): r.revenue for r in gold.build_revenue_by_day(store).collect()}
+    a, b = money(old), money(new)
+    assert all((r.revenue_before, r.revenue_after) == (a.get((r.show_date, r.theater_id), 0), b.get((r.show_date, r.theater_id), 0))
+               for r in got)

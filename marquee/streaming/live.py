@@ -3,20 +3,22 @@
 Each job has a ``start_*`` function that starts the streaming query (any
 trigger, restartable from its checkpoint) and a function of
 ``(spark, source_dir)`` that runs it over everything available, then returns
-the final result table.  Counters are streaming aggregations in update mode
-written to an idempotent per-batch changelog.  Rows count however late they
-arrive, so no stream has a watermark; the keys seen stay in RocksDB state.
+the final result table.  Counts are written to an idempotent per-batch changelog.  Rows
+count however late they arrive, so no stream has a watermark.  Counts per showtime or theater
+are streaming aggregations whose keys stay in RocksDB state; those per window of time keep
+the ids they have counted in a ledger by day, of which a micro-batch reads only its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.operators.gold import rooms
-from marquee.session import durable, run_folder, use_utc
+from marquee.session import durable, run_folder, temporary_tables, use_utc
 from marquee.sources.store import Store
+from marquee.streaming.ledger import Ledger
 from marquee.streaming.sources import changelog_writer, latest_rows, stream_table
 
 
@@ -93,22 +95,43 @@ def live_theater_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest_rows(spark, f"{run}/out", ["theater_id", "show_date"])
 
 
-# --- Bookings per hour of event time ----------------------------------------------------
+# --- Counts per window of event time -----------------------------------------------------
 
-def hourly_sales_stream(bookings: DataFrame) -> DataFrame:
-    """Distinct bookings and their amount per UTC hour of created_at."""
-    return (bookings.dropDuplicates(["booking_id"])
-            .groupBy(F.window("created_at", "1 hour")).agg(
-                F.count(F.lit(1)).alias("bookings"),
-                F.sum("total_amount").cast("decimal(20,2)").alias("amount"))
-            .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                    "bookings", "amount"))
+def _start_windows(rows: DataFrame, ledger: Ledger, keys: list[str], counts: list[Column], sink: str, checkpoint: str,
+                   available_now: bool, processing_time: str | None) -> StreamingQuery:
+    """Counts each ``id`` once in its window; ``rows`` hold the ledger's columns and ``part``, their day."""
+    write_counts = changelog_writer(sink)
+
+    @temporary_tables()
+    def write(batch: DataFrame, batch_id: int) -> None:
+        arrived = durable(batch.dropDuplicates(["id"]))
+        days = [r.part for r in arrived.select("part").distinct().collect()]
+        earlier = ledger.read(days, batch_id)
+        new = durable(arrived.join(earlier.select("id"), "id", "left_anti"))
+        ledger.add(new, batch_id)
+        whole = earlier.unionByName(new.drop("part")).join(new.select(*keys).distinct(), keys, "left_semi")
+        write_counts(whole.groupBy(*keys).agg(*counts), batch_id)
+        ledger.merge(days, batch_id)
+
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now
+            else writer.trigger(processingTime=processing_time or "1 minute")).start()
+
+
+def _day(ts: str) -> Column:
+    return F.date_format(ts, "yyyy-MM-dd").alias("part")
 
 
 def start_hourly_sales(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
-                       available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    bookings = stream_table(spark, source_dir, "bookings", max_files_per_trigger)
-    return _start(hourly_sales_stream(bookings), sink, checkpoint, available_now)
+                       available_now: bool = True, max_files_per_trigger: int | None = None,
+                       processing_time: str | None = None) -> StreamingQuery:
+    """Distinct bookings and their amount per UTC hour of created_at."""
+    bookings = stream_table(spark, source_dir, "bookings", max_files_per_trigger).select(
+        F.col("booking_id").alias("id"), F.date_trunc("hour", "created_at").alias("window_start"), "total_amount", _day("created_at"))
+    ledger = Ledger(spark, f"{checkpoint}/counted", "id string, window_start timestamp, total_amount decimal(10,2)")
+    counts = [(F.first("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), F.count("*").alias("bookings"),
+              F.sum("total_amount").cast("decimal(20,2)").alias("amount")]
+    return _start_windows(bookings, ledger, ["window_start"], counts, sink, checkpoint, available_now, processing_time)
 
 
 def hourly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -119,20 +142,16 @@ def hourly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest_rows(spark, f"{run}/out", ["window_start"])
 
 
-# --- Requests per showtime in ten-minute windows -------------------------------------------
-
-def request_rate_stream(requests: DataFrame) -> DataFrame:
-    return (requests.filter(F.col("showtime_id").isNotNull())
-            .dropDuplicates(["request_id"])
-            .groupBy("showtime_id", F.window("requested_at", "10 minutes"))
-            .agg(F.count(F.lit(1)).alias("requests"))
-            .select("showtime_id", F.col("window.start").alias("window_start"), "requests"))
-
-
 def start_request_rate(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
-                       available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    requests = stream_table(spark, source_dir, "booking_requests", max_files_per_trigger)
-    return _start(request_rate_stream(requests), sink, checkpoint, available_now)
+                       available_now: bool = True, max_files_per_trigger: int | None = None,
+                       processing_time: str | None = None) -> StreamingQuery:
+    """Distinct requests per showtime in ten-minute windows of requested_at."""
+    requests = (stream_table(spark, source_dir, "booking_requests", max_files_per_trigger).filter(F.col("showtime_id").isNotNull())
+                .select(F.col("request_id").alias("id"), "showtime_id",
+                        F.window("requested_at", "10 minutes")["start"].alias("window_start"), _day("requested_at")))
+    ledger = Ledger(spark, f"{checkpoint}/counted", "id long, showtime_id string, window_start timestamp")
+    return _start_windows(requests, ledger, ["showtime_id", "window_start"], [F.count("*").alias("requests")], sink, checkpoint,
+                          available_now, processing_time)
 
 
 def request_rate_per_showtime(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.session import path_exists
 from marquee.sources.store import read_schema, table_path
 
 
@@ -56,11 +55,3 @@ def read_batches(spark: SparkSession, location: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(location).drop("_batch_id")
-
-
-def earlier_batches(spark: SparkSession, location: str, batch_id: int, schema) -> DataFrame:
-    """Rows written by the micro-batches before ``batch_id``; what a failed try of it left is not read."""
-    if not path_exists(spark, location):
-        return spark.createDataFrame([], schema)
-    folders = spark.read.schema(schema.add("_batch_id", "long")).parquet(location)
-    return folders.filter(F.col("_batch_id") < batch_id).drop("_batch_id")

@@ -1,42 +1,49 @@
 """Streams that remember: first claim per seat, request validation, live admission.
 
-What has been decided is kept in the tables these streams write, in one folder per
-micro-batch on shared storage.  Each micro-batch leaves out what earlier ones decided and
-applies the batch rules to the rest.  So a row counts however late it arrives, a repeated
-row is decided once, and a retried micro-batch replaces its own folder.
+What has been decided is kept in ledgers by show date.  Each micro-batch leaves out what
+earlier ones decided for its dates and applies the batch rules to the rest.  So a row counts
+however late it arrives, a repeated row is decided once, and a retried micro-batch replaces
+its own results, which have one folder for each batch.
 """
 
 from __future__ import annotations
 
-from copy import deepcopy
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from marquee.operators.admission import OUTPUT_COLUMNS, build_admit_bookings, build_validation
+from marquee.operators.admission import OUTPUT_COLUMNS, build_admit_bookings, build_validation, count_accepted
 from marquee.operators.maintenance import build_dedupe_request_retries
 from marquee.plans.admission_job import accepted_rows
-from marquee.session import run_folder, temporary_tables, use_utc
-from marquee.sources.store import SCHEMAS, Store
+from marquee.session import durable, path_exists, run_folder, temporary_tables, use_utc
+from marquee.sources.store import SCHEMAS, Store, read_schema
+from marquee.streaming.ledger import Ledger, with_part
 from marquee.streaming.live import _run_to_end
-from marquee.streaming.sources import earlier_batches, read_batches, stream_table
+from marquee.streaming.sources import read_batches, stream_table
 
 SEAT_SALE_COLUMNS = SCHEMAS["booking_seats"].fieldNames()
 QUARANTINE_COLUMNS = ["request_id", "requested_at", "showtime_id", "outcome", "detail"]
-DECIDED = T.StructType().add("request_id", "long").add("showtime_id", "string").add("outcome", "string")
+# Seats sold before the stream began have no request.
+DECIDED = "request_id long, showtime_id string, accepted boolean, seat_ids array<string>"
+
 
+def _start(spark: SparkSession, rows: DataFrame, showtimes: DataFrame, ledger: Ledger, decide, sink: str, checkpoint: str,
+           available_now: bool, processing_time: str | None) -> StreamingQuery:
+    """Runs ``decide(arrived, earlier, batch_id)`` on each micro-batch.
 
-def _start(spark: SparkSession, rows: DataFrame, decide, sink: str, checkpoint: str, available_now: bool,
-           processing_time: str | None) -> StreamingQuery:
-    """Runs ``decide(arrived, batch_id)`` on each micro-batch, once it is written below the sink."""
+    ``earlier`` is what the ledger holds for the dates of the arrived rows.  The tables that
+    ``decide`` yields go below the sink, the last one, named None, to the ledger.
+    """
     @temporary_tables()
     def write(batch: DataFrame, batch_id: int) -> None:
-        arrived = f"{sink}/arrived/_batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(arrived)
-        for name, df in decide(spark.read.schema(batch.schema).parquet(arrived), batch_id):
-            df.write.mode("overwrite").parquet(f"{sink}/{name}/_batch_id={batch_id}")
+        arrived = durable(with_part(batch, showtimes))
+        parts = [r.part for r in arrived.select("part").distinct().collect()]
+        for name, df in decide(arrived.drop("part"), ledger.read(parts, batch_id), batch_id):
+            if name is None:
+                ledger.add(with_part(df, showtimes), batch_id)
+            else:
+                df.write.mode("overwrite").parquet(f"{sink}/{name}/_batch_id={batch_id}")
+        ledger.merge(parts, batch_id)
 
     writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now
@@ -51,13 +58,15 @@ def start_seat_claim_dedup(spark: SparkSession, source_dir: str, sink: str, chec
     """Keep a seat sale only if no earlier one, in stored order, claimed that showtime seat."""
     seat = ["showtime_id", "seat_id"]
 
-    def first_claims(sales: DataFrame, batch_id: int):
-        held = earlier_batches(spark, f"{sink}/rows", batch_id, deepcopy(SCHEMAS["booking_seats"]))
+    def first_claims(sales: DataFrame, held: DataFrame, batch_id: int):
         first = sales.groupBy(*seat).agg(F.min(F.struct("_order", F.struct(*SEAT_SALE_COLUMNS).alias("row"))).alias("first"))
-        yield "rows", first.join(held.select(*seat), seat, "left_anti").select("first.row.*")
+        kept = durable(first.join(held, seat, "left_anti").select("first.row.*"))
+        yield "rows", kept
+        yield None, kept.select(*seat)
 
     sales = stream_table(spark, source_dir, "booking_seats", max_files_per_trigger, with_position=True)
-    return _start(spark, sales, first_claims, sink, checkpoint, available_now, processing_time)
+    return _start(spark, sales, Store.read(spark, source_dir).showtimes, Ledger(spark, f"{sink}/claims", "showtime_id string, seat_id string"),
+                  first_claims, sink, checkpoint, available_now, processing_time)
 
 
 def stream_seat_claim_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -79,19 +88,18 @@ def start_request_validation(spark: SparkSession, source_dir: str, sink: str, ch
     arrived, for admission).  A request_id is judged once.
     """
     store = Store.read(spark, source_dir)
-    only_id = lambda: T.StructType().add("request_id", "long")
 
-    def judge(requests: DataFrame, batch_id: int):
-        new = build_dedupe_request_retries(requests).drop("copies")
-        for name in ("quarantine", "valid"):
-            new = new.join(earlier_batches(spark, f"{sink}/{name}", batch_id, only_id()), "request_id", "left_anti")
-        judged = build_validation(new, store)
+    def judge(requests: DataFrame, judged_before: DataFrame, batch_id: int):
+        new = build_dedupe_request_retries(requests).drop("copies").join(judged_before.select("request_id"), "request_id", "left_anti")
+        judged = durable(build_validation(new, store))
         yield "quarantine", judged.filter(F.col("outcome").isNotNull()).select(*QUARANTINE_COLUMNS)
         yield "valid", (new.join(judged.filter(F.col("outcome").isNull()), "request_id", "left_semi")
                         .select(*SCHEMAS["booking_requests"].fieldNames()))
+        yield None, judged.select("request_id", "showtime_id")
 
     requests = stream_table(spark, source_dir, "booking_requests", max_files_per_trigger)
-    return _start(spark, requests, judge, sink, checkpoint, available_now, processing_time)
+    return _start(spark, requests, store.showtimes, Ledger(spark, f"{sink}/judged", "request_id long, showtime_id string"),
+                  judge, sink, checkpoint, available_now, processing_time)
 
 
 def stream_request_validation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -104,26 +112,52 @@ def stream_request_validation(spark: SparkSession, source_dir: str) -> DataFrame
 
 # --- Live admission -------------------------------------------------------------------------
 
+def _seats_sold_before(ledger: Ledger, store: Store) -> None:
+    """Enters the store's seat sales, once, so that micro-batches find them by date like all others."""
+    done = f"{ledger.folder}-begun"
+    if not path_exists(ledger.spark, done):
+        sold = store.booking_seats.groupBy("showtime_id").agg(F.collect_set("seat_id").alias("seat_ids")).select(
+            F.lit(None).cast("long").alias("request_id"), "showtime_id", F.lit(False).alias("accepted"), "seat_ids")
+        ledger.add(with_part(sold, store.showtimes), -1)
+        ledger.spark.range(1).write.parquet(done)
+
+
 def start_stream_admission(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
                            available_now: bool = True, max_files_per_trigger: int | None = None,
-                           processing_time: str | None = None) -> StreamingQuery:
-    """Decide requests as they arrive; write decisions and the accepted headers and seats."""
-    store = Store.read(spark, source_dir)
+                           processing_time: str | None = None, requests_folder: str | None = None) -> StreamingQuery:
+    """Decide requests as they arrive; write decisions and the accepted headers and seats.
 
-    def decide(requests: DataFrame, batch_id: int):
-        decided = earlier_batches(spark, f"{sink}/decisions", batch_id, deepcopy(DECIDED))
-        sold = earlier_batches(spark, f"{sink}/booking_seats", batch_id, deepcopy(SCHEMAS["booking_seats"]))
-        new = requests.join(decided, "request_id", "left_anti")
-        accepted = decided.filter("outcome = 'accepted'").groupBy("showtime_id").agg(F.count(F.lit(1)).alias("accepted"))
-        now = store.with_tables(booking_seats=store.booking_seats.unionByName(sold))
+    Requests come from the source, or from ``requests_folder``: the ``valid`` folder that
+    request validation writes.
+    """
+    store = Store.read(spark, source_dir)
+    ledger = Ledger(spark, f"{sink}/decided", DECIDED)
+    _seats_sold_before(ledger, store)
+    numbers = durable(count_accepted(store.bookings))
+
+    def decide(requests: DataFrame, earlier: DataFrame, batch_id: int):
+        new = requests.join(earlier.select("request_id"), "request_id", "left_anti")
+        sold = earlier.select("showtime_id", F.explode("seat_ids").alias("seat_id"))
+        accepted = earlier.groupBy("showtime_id").agg(F.count_if("accepted").alias("accepted")).unionByName(numbers)
+        accepted = accepted.groupBy("showtime_id").agg(F.sum("accepted").alias("accepted"))
+        now = store.with_tables(booking_seats=sold)
         yield "decisions", build_admit_bookings(new, now, accepted_before=accepted).select(*OUTPUT_COLUMNS)
         written = spark.read.parquet(f"{sink}/decisions/_batch_id={batch_id}")
         headers, seats = accepted_rows(written, new, store)
         yield "bookings", headers
         yield "booking_seats", seats
-
-    requests = stream_table(spark, source_dir, "booking_requests", max_files_per_trigger)
-    return _start(spark, requests, decide, sink, checkpoint, available_now, processing_time)
+        asked = build_dedupe_request_retries(new).select("request_id", "seat_ids")
+        is_accepted = F.col("outcome") == "accepted"
+        yield None, written.join(asked, "request_id").select(
+            "request_id", "showtime_id", is_accepted.alias("accepted"), F.when(is_accepted, F.col("seat_ids")).alias("seat_ids"))
+
+    if requests_folder is None:
+        requests = stream_table(spark, source_dir, "booking_requests", max_files_per_trigger)
+    else:
+        reader = spark.readStream.schema(read_schema("booking_requests"))
+        requests = (reader.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else reader).parquet(
+            f"{requests_folder}/*")
+    return _start(spark, requests, store.showtimes, ledger, decide, sink, checkpoint, available_now, processing_time)
 
 
 def stream_booking_admission(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from conftest import assert_same, data_dir, duck, norm, rows_of
 from marquee.operators import admission
 from marquee.sources.store import Store
-from marquee.streaming import live, stateful
+from marquee.streaming import ledger, live, stateful
 from marquee.streaming.sources import latest_rows, read_batches
 
 
@@ -128,6 +128,50 @@ def test_late_and_repeated_requests_are_decided_once(spark, scratch_dir):
     assert read_batches(spark, os.path.join(sink, "decisions")).count() == expected
 
 
+def test_valid_requests_flow_on_into_admission(spark, scratch_dir):
+    source = data_dir("sf0.001")
+    path = lambda name: os.path.join(scratch_dir, name)
+    stateful.start_request_validation(spark, source, path("judged"), path("state1")).awaitTermination()
+    stateful.start_stream_admission(spark, source, path("out"), path("state2"),
+                                    requests_folder=path("judged/valid")).awaitTermination()
+    decided = read_batches(spark, path("out/decisions")).select(*admission.OUTPUT_COLUMNS)
+    expected = admission.admit_bookings(spark, source).filter("outcome in ('accepted', 'seats_taken')")
+    assert rows_of(decided) == rows_of(expected)
+
+
+def test_ledger_reads_only_the_dates_asked_for_and_merges_folders(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(ledger, "MERGE_FOLDERS", 3)
+    log = ledger.Ledger(spark, os.path.join(scratch_dir, "log"), "id long")
+    rows = lambda *pairs: spark.createDataFrame(pairs, "id long, part string")
+    ids = lambda dates, batch: sorted(r.id for r in log.read(dates, batch).collect())
+    for batch in range(5):
+        log.add(rows((batch, "2026-05-18"), *([(100, "2026-05-19")] if batch == 0 else [])), batch)
+        log.merge(["2026-05-18"], batch)
+    assert (ids(["2026-05-18"], 5), ids(["2026-05-19"], 5), ids(["2026-05-20"], 5)) == ([0, 1, 2, 3, 4], [100], [])
+    assert ids(["2026-05-18"], 2) == [0, 1]   # a batch that is tried again sees only those before it
+    files = log.read(["2026-05-18"], 5).inputFiles()
+    assert files and all("part=2026-05-18" in f for f in files)
+    assert len({os.path.dirname(f) for f in files}) < 5
+    log.add(rows((7, "2026-05-18")), 4)
+    assert ids(["2026-05-18"], 4) == [0, 1, 2, 3]
+
+
+def test_booking_numbers_go_on_over_a_store_with_accepted_bookings(spark, scratch_dir):
+    source, target = data_dir("sf0.001"), os.path.join(scratch_dir, "store")
+    decided = admission.admit_bookings(spark, source).filter("outcome = 'accepted'")
+    store = Store.read(spark, source)
+    for name in ("showtimes", "seats", "booking_seats", "booking_requests"):
+        os.makedirs(target, exist_ok=True)
+        os.symlink(os.path.join(source, f"{name}.parquet"), os.path.join(target, f"{name}.parquet"))
+    # The headers of accepted bookings are there, their seats have been given back.
+    taken = decided.join(store.booking_requests.dropDuplicates(["request_id"]).select("request_id", "requested_at"), "request_id")
+    taken.selectExpr("booking_id", "showtime_id", "'n' customer_name", "'e' customer_email", "'CANCELLED' status", "total_amount",
+                     "requested_at created_at", "requested_at cancelled_at").write.parquet(os.path.join(target, "bookings.parquet"))
+    stateful.start_stream_admission(spark, target, os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "state")).awaitTermination()
+    new = read_batches(spark, os.path.join(scratch_dir, "out/bookings"))
+    assert new.count() == decided.count() and new.join(decided, "booking_id", "left_semi").count() == 0
+
+
 @pytest.mark.parametrize("table, start, keys, name", [
     ("bookings", live.start_hourly_sales, ["window_start"], "HOURLY_SALES_SQL"),
     ("booking_requests", live.start_request_rate, ["showtime_id", "window_start"], "REQUEST_RATE_PER_SHOWTIME_SQL")])

@@ -144,9 +144,10 @@ def mix(documents: DataFrame, stages: Stages, total_share: float | None = 1.0,
     # Without a range in which the rest runs out, all of the epoch fits.
     whole = (F.col("rest") > 0) & F.coalesce(_order(F.col("epochs"), seed) < F.col("cut"), F.lit(True))
     times = F.col("epochs") + whole.cast("int")
-    return (documents.select(*[F.col(f"`{c}`") for c in kept]).alias("d").join(taken.alias("l"), same("d", "l"))
-            .where(times > 0).select(*[F.col(f"d.`{c}`") for c in kept],
-                                     F.explode(F.sequence(F.lit(0), times - 1)).alias("epoch")))
+    # The documents' own columns travel in a struct, so that their names clash with none here.
+    whole = documents.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("_document"), "doc_id", *levels)
+    return (whole.alias("d").join(taken.alias("l"), same("d", "l")).where(times > 0)
+            .select("_document", F.explode(F.sequence(F.lit(0), times - 1)).alias("epoch")).select("_document.*", "epoch"))
 
 
 def _as_list(condition) -> list[Column]:

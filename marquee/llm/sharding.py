@@ -115,8 +115,10 @@ def shard_documents(documents: DataFrame, stages: Stages, shards: int | None = N
         stages.drop(rows)
         rows = moved
     stages.drop(rows)
-    placed = reduce(_descend, levels, positioned(documents, dimensions, bounds))
-    return placed.withColumnRenamed("_node", "shard").select(*[F.col(f"`{c}`") for c in kept], "shard")
+    # The documents' own columns travel in a struct, so that their names clash with none here.
+    whole = documents.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("_document"), "doc_id", *dimensions)
+    placed = reduce(_descend, levels, positioned(whole, dimensions, bounds))
+    return placed.select("_document.*", F.col("_node").alias("shard"))
 
 
 def number_slots(rows: DataFrame, stages: Stages) -> DataFrame:

@@ -1,9 +1,11 @@
 """Token totals by source, language and tokenizer, maintained from signed changes.
 
 Every batch writes one signed entry for each document it adds, and one that takes back
-the entry it replaces or deletes.  Totals are sums over the batches' rollups, so they are
-never recomputed from the documents.  A batch counts from the moment its commit is
-written; a repeated batch changes nothing, and what a broken run left is never read.
+the entry it replaces or deletes.  Entries lie in buckets of documents, and a batch reads
+only those of its own documents and tokenizer.  Totals are sums over the batches' rollups, so
+they are never recomputed from the documents.  A batch counts from the moment its commit is
+written; commits are numbered, and a batch that finds its number taken looks again at what
+it replaces.  A repeated batch changes nothing, and what a broken run left is never read.
 """
 
 from __future__ import annotations
@@ -29,7 +31,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # character before further text, and is encoded as that.
 LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 KEYS = ("source", "lang", "tokenizer")
-ENTRIES = "doc_id long, source string, lang string, tokenizer string, tokens long, sign int"
+BUCKETS = 32
+ENTRIES = "bucket int, doc_id long, source string, lang string, tokenizer string, tokens long, sign int"
 ROLLUP = "source string, lang string, tokenizer string, documents long, tokens long"
 
 
@@ -61,15 +64,25 @@ def _count(shared):
     return run
 
 
-def _committed(spark: SparkSession, store: str, kind: str, schema: str) -> DataFrame:
-    """Rows of one kind from every committed batch."""
-    commits = spark.read.schema("path string").option("recursiveFileLookup", "true").parquet(f"{store}/commits")
-    paths = [r.path for r in commits.collect()]
-    return spark.read.schema(schema).parquet(*[f"{store}/{path}/{kind}" for path in paths])
+def _commits(spark: SparkSession, store: str) -> list:
+    """``path, batch, tokenizer`` of every commit so far."""
+    if not path_exists(spark, f"{store}/commits"):
+        return []
+    return spark.read.schema("path string, batch string, tokenizer string").option("recursiveFileLookup", "true").parquet(
+        f"{store}/commits").collect()
+
+
+def earlier_entries(spark: SparkSession, store: str, commits: list, tokenizer: str, buckets: list[int]) -> DataFrame:
+    """A tokenizer's committed entries in the given buckets."""
+    paths = [c.path for c in commits if c.tokenizer == tokenizer]
+    if not paths:
+        return spark.createDataFrame([], ENTRIES)
+    return (spark.read.schema(f"{ENTRIES}, path string").parquet(f"{store}/entries")
+            .where(F.col("path").isin(paths) & F.col("bucket").isin(buckets)).drop("path"))
 
 
 def commit_changes(changes: DataFrame, store: str, batch: str, ranks_path: str) -> bool:
-    """Apply a batch of changes to the totals in ``store``; False if the batch was committed before.
+    """Apply a batch of changes to a tokenizer's totals in ``store``; False if they have the batch already.
 
     ``changes`` holds ``doc_id, source, lang, text`` and, where documents can go, a boolean
     ``deleted``; other columns are ignored.  A known doc_id is revised, an unknown one
@@ -78,9 +91,10 @@ def commit_changes(changes: DataFrame, store: str, batch: str, ranks_path: str)
     The tokenizer is named by its rank file; each tokenizer has entries of its own.
     """
     spark = changes.sparkSession
-    if path_exists(spark, f"{store}/commits/{batch}"):
-        return False
     tokenizer = os.path.basename(ranks_path).removesuffix(".tiktoken")
+    known = lambda commits: any((c.batch, c.tokenizer) == (batch, tokenizer) for c in commits)
+    if known(_commits(spark, store)):
+        return False
     with open(ranks_path, "rb") as ranks:
         shared = spark.sparkContext.broadcast(ranks.read())
     deleted = F.coalesce("deleted", F.lit(False)) if "deleted" in changes.columns else F.lit(False)
@@ -90,25 +104,32 @@ def commit_changes(changes: DataFrame, store: str, batch: str, ranks_path: str)
     folder = uuid.uuid4().hex
     one = F.min(F.struct("deleted", "source", "lang", "tokens")).alias("row")
     counted.groupBy("doc_id").agg(one).select("doc_id", "row.*").write.parquet(f"{store}/{folder}/counted")
-    counted = spark.read.parquet(f"{store}/{folder}/counted")
-    entries = counted.where("not deleted").select("doc_id", "source", "lang", F.lit(tokenizer).alias("tokenizer"), "tokens",
-                                                  F.lit(1).alias("sign"))
-    if path_exists(spark, f"{store}/commits"):
-        before = (_committed(spark, store, "entries", ENTRIES).where(F.col("tokenizer") == tokenizer)
-                  .join(counted.select("doc_id"), "doc_id", "left_semi")
-                  .groupBy("doc_id", *KEYS, "tokens").agg((-F.sum("sign")).cast("int").alias("sign")).where("sign != 0"))
-        entries = entries.unionByName(before)
-    entries.write.parquet(f"{store}/{folder}/entries")
-    written = spark.read.schema(ENTRIES).parquet(f"{store}/{folder}/entries")
-    (written.groupBy(*KEYS).agg(F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens"))
-     .write.parquet(f"{store}/{folder}/rollup"))
-    spark.range(1).select(F.lit(folder).alias("path")).write.mode("errorifexists").parquet(f"{store}/commits/{batch}")
-    return True
+    counted = spark.read.parquet(f"{store}/{folder}/counted").withColumn(
+        "bucket", F.pmod(F.xxhash64("doc_id"), F.lit(BUCKETS)).cast("int"))
+    buckets = [r.bucket for r in counted.select("bucket").distinct().collect()]
+    new = counted.where("not deleted").select("bucket", "doc_id", "source", "lang", F.lit(tokenizer).alias("tokenizer"), "tokens",
+                                              F.lit(1).alias("sign"))
+    while not known(commits := _commits(spark, store)):
+        replaced = (earlier_entries(spark, store, commits, tokenizer, buckets)
+                    .join(counted.select("doc_id"), "doc_id", "left_semi")
+                    .groupBy("bucket", "doc_id", *KEYS, "tokens").agg((-F.sum("sign")).cast("int").alias("sign")).where("sign != 0"))
+        path = f"{folder}-{len(commits)}"
+        new.unionByName(replaced).repartition("bucket").write.partitionBy("bucket").parquet(
+            f"{store}/entries/path={path}")
+        written = spark.read.schema(ENTRIES).parquet(f"{store}/entries/path={path}")
+        (written.groupBy(*KEYS).agg(F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens"))
+         .write.parquet(f"{store}/rollups/{path}"))
+        if not path_exists(spark, f"{store}/commits/{len(commits)}"):   # else another batch came in between
+            spark.createDataFrame([(path, batch, tokenizer)], "path string, batch string, tokenizer string").coalesce(1).write.mode(
+                "errorifexists").parquet(f"{store}/commits/{len(commits)}")
+            return True
+    return False
 
 
 def totals(spark: SparkSession, store: str) -> DataFrame:
     """Documents and tokens by source, language and tokenizer over all committed batches."""
-    return (_committed(spark, store, "rollup", ROLLUP).groupBy(*KEYS)
+    paths = [f"{store}/rollups/{c.path}" for c in _commits(spark, store)]
+    return (spark.read.schema(ROLLUP).parquet(*paths).groupBy(*KEYS)
             .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).where("documents != 0"))
 
 

@@ -127,6 +127,8 @@ def start_stream_admission(spark: SparkSession, source_dir: str, sink: str, chec
                            processing_time: str | None = None, requests_folder: str | None = None) -> StreamingQuery:
     """Decide requests as they arrive; write decisions and the accepted headers and seats.
 
+    ``sink/attempts`` has each request with its outcome, for the sessions of customers.
+
     Requests come from the source, or from ``requests_folder``: the ``valid`` folder that
     request validation writes.
     """
@@ -146,7 +148,9 @@ def start_stream_admission(spark: SparkSession, source_dir: str, sink: str, chec
         headers, seats = accepted_rows(written, new, store)
         yield "bookings", headers
         yield "booking_seats", seats
-        asked = build_dedupe_request_retries(new).select("request_id", "seat_ids")
+        asked = build_dedupe_request_retries(new).select("request_id", "seat_ids", "requested_at", F.col("customer.email").alias("email"))
+        yield "attempts", written.join(asked, "request_id").select(
+            "request_id", "requested_at", "showtime_id", "email", "outcome", "seats_booked")
         is_accepted = F.col("outcome") == "accepted"
         yield None, written.join(asked, "request_id").select(
             "request_id", "showtime_id", is_accepted.alias("accepted"), F.when(is_accepted, F.col("seat_ids")).alias("seat_ids"))

@@ -69,3 +69,16 @@ def test_fitted_model_predicts_held_out_shows(spark):
     model = _deviance([(p.seats_sold, p.mu) for p in pairs])
     baseline = _deviance([(p.seats_sold, rate * p.capacity) for p in pairs])
     assert model < 0.6 * baseline
+
+
+def test_fit_settles_where_a_slot_sold_nothing_for_one_movie(spark, monkeypatch):
+    """Another movie is shown only in that slot: without a prior its factor would grow for ever."""
+    cells = spark.createDataFrame([("m1", "t", "evening", "weekday", 50.0, 100.0, 1), ("m1", "t", "late", "weekday", 0.0, 100.0, 1),
+                                   ("m2", "t", "late", "weekday", 30.0, 100.0, 1)],
+                                  "movie_id string, theater_id string, time_slot string, weekend string, sold double, offered double, showtimes int")
+    written = []
+    save = demand.durable
+    monkeypatch.setattr(demand, "durable", lambda df: written.append(1) or save(df))
+    factors = {r[0]: r[1] for d, df in demand.fit_factors(cells).items() if d in ("movie_id", "time_slot") for r in df.collect()}
+    assert len(written) <= 30 * len(demand.DIMENSIONS)
+    assert factors["m1"] * factors["late"] < factors["m2"] * factors["late"] < factors["m1"] * factors["evening"]

@@ -5,8 +5,9 @@ Seats sold by a settled showtime are modelled as Poisson with mean
     capacity x movie x theater x slot x weekend
 
 and fitted by iterative proportional fitting (each sweep sets one factor per
-level to sold / expected-without-it, which is the exact maximum-likelihood
-step for that factor).  The data are first reduced to cells — one row per
+level to sold / expected-without-it).  A small prior draws levels with few
+seats towards average demand; without it, factors of levels that sold nothing, and of those
+met only there, would run away from each other without end.  The data are first reduced to cells — one row per
 (movie, theater, slot, weekend) with summed seats — so every sweep is a few
 small aggregations however many showtimes there are.  Factors are reported
 relative to the strongest theater, the best slot and weekdays, so a movie's
@@ -33,8 +34,10 @@ from marquee.session import durable, use_utc
 from marquee.sources.store import AS_OF, Store
 
 DIMENSIONS = ("movie_id", "theater_id", "time_slot", "weekend")
-# The fit has converged when a sweep changes no factor by more than this share.
-TOLERANCE = 1e-3
+# The fit has settled when a sweep moves no cell's expected occupancy by more than this share of the house.
+TOLERANCE = 5e-4
+# Every level counts as if this many more seats had been expected, and sold, at average demand.
+PRIOR_SEATS = 10.0
 
 
 def with_weekend(occupancy: DataFrame) -> DataFrame:
@@ -49,30 +52,25 @@ def demand_cells(occupancy: DataFrame) -> DataFrame:
                                       F.count(F.lit(1)).alias("showtimes")))
 
 
-def _change(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> float:
-    """The largest relative change of any factor."""
-    changes = [before[d].withColumnRenamed("f_" + d, "old").join(after[d], d).select(
-        (F.abs(F.col("f_" + d) - F.col("old")) / F.greatest("old", F.lit(1e-12))).alias("change")) for d in DIMENSIONS]
-    return reduce(DataFrame.unionByName, changes).agg(F.max("change")).first()[0] or 0.0
-
-
 def fit_factors(cells: DataFrame) -> dict[str, DataFrame]:
-    """Maximum-likelihood factors per level of each dimension (unnormalised) of saved ``cells``."""
+    """Factors per level of each dimension (unnormalised) of saved ``cells``, relative to average demand."""
+    total = cells.agg(F.sum("sold").alias("sold"), F.sum("offered").alias("offered")).first()
+    average = (total.sold or 0.0) / (total.offered or 1.0)
     factors = {d: cells.select(d).distinct().withColumn("f_" + d, F.lit(1.0)) for d in DIMENSIONS}
+    product = lambda columns: reduce(lambda a, b: a * b, [F.col(c) for c in columns], F.lit(average))
     change = float("inf")
     while change > TOLERANCE:
-        before = dict(factors)
         for d in DIMENSIONS:
-            others = [o for o in DIMENSIONS if o != d]
-            joined = reduce(lambda df, o: df.join(factors[o], o), others, cells)
-            exposure = F.col("offered")
-            for o in others:
-                exposure = exposure * F.col("f_" + o)
-            update = joined.groupBy(d).agg(
-                (F.sum("sold") / F.sum(exposure)).alias("f_" + d))
-            factors[d] = durable(update.fillna(0.0, ["f_" + d]))
-        change = _change(before, factors)
-    return factors
+            joined = reduce(lambda df, o: df.join(factors[o].select(o, "f_" + o), o), DIMENSIONS, cells)
+            exposure = F.col("offered") * product("f_" + o for o in DIMENSIONS if o != d)
+            factors[d] = durable(joined.groupBy(d).agg(
+                ((F.sum("sold") + PRIOR_SEATS) / (F.sum(exposure) + PRIOR_SEATS)).alias("f_" + d),
+                F.first("f_" + d).alias("old_" + d)))
+        joined = reduce(lambda df, o: df.join(factors[o], o), DIMENSIONS, cells)
+        moved = F.abs(product("f_" + d for d in DIMENSIONS) - product("old_" + d for d in DIMENSIONS))
+        change = joined.agg(F.max(moved)).first()[0] or 0.0
+    average_into_movies = factors["movie_id"].withColumn("f_movie_id", F.col("f_movie_id") * average)
+    return {**factors, "movie_id": average_into_movies}
 
 
 def normalise(factors: dict[str, DataFrame]) -> dict[str, DataFrame]:

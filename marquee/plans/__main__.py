@@ -8,6 +8,7 @@
     spark-submit marquee/plans/__main__.py audit --source s3://store --target s3://audit
     spark-submit marquee/plans/__main__.py cancel --source s3://exports/day --target s3://store/next
     spark-submit marquee/plans/__main__.py register --source s3://store --namespace cinema
+    spark-submit marquee/plans/__main__.py bucket-sales --namespace cinema --tables s3://versions --buckets 512
     spark-submit marquee/plans/__main__.py change-showtimes --namespace cinema --feeds s3://incoming --tables s3://versions
     spark-submit marquee/plans/__main__.py upsert-catalogue --namespace cinema --delivery s3://delivery --tables s3://versions
     spark-submit marquee/plans/__main__.py daily-update --namespace cinema --feeds s3://incoming --tables s3://versions \\
@@ -62,6 +63,10 @@ def main(argv: list[str] | None = None) -> None:
         for option in options:
             job.add_argument(f"--{option}", required=True)
     job.add_argument("--as-of", type=_as_of, default=AS_OF)
+    buckets = jobs.add_parser("bucket-sales", help="keep showtimes and seat sales in buckets by showtime")
+    buckets.add_argument("--namespace", required=True)
+    buckets.add_argument("--tables", required=True)
+    buckets.add_argument("--buckets", type=int, required=True)
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"marquee-{args.job}")
@@ -78,6 +83,8 @@ def main(argv: list[str] | None = None) -> None:
         store_jobs.run_apply_cancellations(spark, args.source, args.target).show(truncate=False)
     elif args.job == "register":
         store_jobs.register_store(spark, args.source, args.namespace)
+    elif args.job == "bucket-sales":
+        store_jobs.bucket_sales(spark, args.namespace, args.tables, args.buckets)
     elif args.job == "change-showtimes":
         store_jobs.replace_showtimes(spark, args.namespace, args.feeds, args.tables)
     elif args.job == "upsert-catalogue":

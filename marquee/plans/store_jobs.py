@@ -8,13 +8,18 @@ recomputes one step, not the whole chain.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import audit, catalogue, maintenance
-from marquee.plans.publish import overlaps, publish, put_in_place, register, same_form, write_version
+from marquee.plans.publish import overlaps, publish, put_in_place, register, same_form, write_bucketed, write_version
 from marquee.session import checkpoint_root, durable, temporary_tables, use_utc
 from marquee.sources.store import STORE_TABLES, Store, table_path
 
+# Tables that are read and joined by showtime.
+BUCKETED = ("showtimes", "booking_seats")
+
 
 @temporary_tables()
 def run_load_booking_store(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
@@ -54,12 +59,30 @@ def register_store(spark: SparkSession, source_dir: str, namespace: str) -> None
                  None, {}, [])
 
 
+def bucket_sales(spark: SparkSession, namespace: str, tables_dir: str, buckets: int) -> None:
+    """Keep the showtimes and seat sales of ``namespace`` in buckets by showtime.
+
+    Sales per showtime are then counted and joined where they lie, without a shuffle, and the
+    seat map of one showtime reads one bucket.  A room bounds the sales of a showtime, so
+    buckets are about equal; choose their number for some 128 MB of sales each.  Later
+    versions of the tables keep the buckets.
+    """
+    for name in BUCKETED:
+        table = f"{namespace}.{name}"
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is a managed table; only external tables can be written anew")
+        beside = write_bucketed(spark.table(table), f"{tables_dir.rstrip('/')}/{name}/{uuid.uuid4().hex}", table, "showtime_id", buckets)
+        spark.sql(f"DROP TABLE {table}")   # its files stay
+        spark.sql(f"ALTER TABLE {beside} RENAME TO {table}")
+
+
 def replace_showtimes(spark: SparkSession, namespace: str, feeds_dir: str, tables_dir: str) -> None:
     """Apply the change feed and put the new showtimes in place of those of ``namespace``."""
     use_utc(spark)
     changed = maintenance.build_apply_showtime_changes(
         Store.from_catalog(spark, namespace).showtimes, Store.read(spark, feeds_dir).showtime_changes)
-    put_in_place(spark, {f"{namespace}.showtimes": write_version(changed, f"{tables_dir.rstrip('/')}/showtimes")})
+    put_in_place(spark, {f"{namespace}.showtimes": write_version(changed, f"{tables_dir.rstrip('/')}/showtimes",
+                                                                        f"{namespace}.showtimes")})
 
 
 @temporary_tables()

@@ -5,7 +5,9 @@ import os
 
 import pytest
 
-from conftest import assert_same, data_dir, duck
+from pyspark.sql import functions as F
+
+from conftest import assert_same, data_dir, duck, rows_of
 from marquee.operators import seatmap as q
 from marquee.sources.store import Store, read_schema
 
@@ -68,5 +70,7 @@ def test_full_room_gives_null_blocks(spark):
 def test_seat_maps_publish_one_document_per_showtime(spark, scratch_dir):
     source = data_dir("sf0.001")
     out = q.publish_seat_maps(spark, source, os.path.join(scratch_dir, "maps"))
-    docs = spark.read.parquet(out)
-    assert docs.count() == q.seat_map(spark, source).count()
+    docs, maps = spark.read.parquet(out), q.seat_map(spark, source)
+    read_back = docs.select("showtime_id", F.from_json("document", maps.schema).alias("map"))
+    assert read_back.filter("showtime_id <> map.showtime_id").count() == 0
+    assert rows_of(read_back.select("map.*")) == rows_of(maps)

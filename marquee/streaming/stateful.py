@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marquee.operators.admission import OUTPUT_COLUMNS, build_admit_bookings, build_validation, count_accepted
+from marquee.operators.admission import OUTPUT_COLUMNS, build_validation, count_accepted, decide
 from marquee.operators.maintenance import build_dedupe_request_retries
 from marquee.plans.admission_job import accepted_rows
 from marquee.session import durable, path_exists, run_folder, temporary_tables, use_utc
@@ -137,15 +137,16 @@ def start_stream_admission(spark: SparkSession, source_dir: str, sink: str, chec
     _seats_sold_before(ledger, store)
     numbers = durable(count_accepted(store.bookings))
 
-    def decide(requests: DataFrame, earlier: DataFrame, batch_id: int):
+    def admit(requests: DataFrame, earlier: DataFrame, batch_id: int):
         new = requests.join(earlier.select("request_id"), "request_id", "left_anti")
         sold = earlier.select("showtime_id", F.explode("seat_ids").alias("seat_id"))
         accepted = earlier.groupBy("showtime_id").agg(F.count_if("accepted").alias("accepted")).unionByName(numbers)
         accepted = accepted.groupBy("showtime_id").agg(F.sum("accepted").alias("accepted"))
         now = store.with_tables(booking_seats=sold)
-        yield "decisions", build_admit_bookings(new, now, accepted_before=accepted).select(*OUTPUT_COLUMNS)
+        decisions = decide(new, now, accepted_before=accepted)
+        yield "decisions", decisions.select(*OUTPUT_COLUMNS)
         written = spark.read.parquet(f"{sink}/decisions/_batch_id={batch_id}")
-        headers, seats = accepted_rows(written, new, store)
+        headers, seats = accepted_rows(decisions, new)
         yield "bookings", headers
         yield "booking_seats", seats
         asked = build_dedupe_request_retries(new).select("request_id", "seat_ids", "requested_at", F.col("customer.email").alias("email"))
@@ -161,7 +162,7 @@ def start_stream_admission(spark: SparkSession, source_dir: str, sink: str, chec
         reader = spark.readStream.schema(read_schema("booking_requests"))
         requests = (reader.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else reader).parquet(
             f"{requests_folder}/*")
-    return _start(spark, requests, store.showtimes, ledger, decide, sink, checkpoint, available_now, processing_time)
+    return _start(spark, requests, store.showtimes, ledger, admit, sink, checkpoint, available_now, processing_time)
 
 
 def stream_booking_admission(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -36,9 +36,9 @@ def _start(spark: SparkSession, rows: DataFrame, showtimes: DataFrame, ledger: L
     """
     @temporary_tables()
     def write(batch: DataFrame, batch_id: int) -> None:
-        arrived = durable(with_part(batch, showtimes))
-        parts = [r.part for r in arrived.select("part").distinct().collect()]
-        for name, df in decide(arrived.drop("part"), ledger.read(parts, batch_id), batch_id):
+        arrived = durable(batch)
+        parts = [r.part for r in with_part(arrived.select("showtime_id").distinct(), showtimes).select("part").distinct().collect()]
+        for name, df in decide(arrived, ledger.read(parts, batch_id), batch_id):
             if name is None:
                 ledger.add(with_part(df, showtimes), batch_id)
             else:
@@ -149,12 +149,14 @@ def start_stream_admission(spark: SparkSession, source_dir: str, sink: str, chec
         headers, seats = accepted_rows(decisions, new)
         yield "bookings", headers
         yield "booking_seats", seats
-        asked = build_dedupe_request_retries(new).select("request_id", "seat_ids", "requested_at", F.col("customer.email").alias("email"))
+        asked = build_dedupe_request_retries(new.select("request_id", "requested_at", F.col("customer.email").alias("email")))
         yield "attempts", written.join(asked, "request_id").select(
             "request_id", "requested_at", "showtime_id", "email", "outcome", "seats_booked")
         is_accepted = F.col("outcome") == "accepted"
-        yield None, written.join(asked, "request_id").select(
-            "request_id", "showtime_id", is_accepted.alias("accepted"), F.when(is_accepted, F.col("seat_ids")).alias("seat_ids"))
+        yield None, decisions.filter(is_accepted).select(
+            "request_id", "showtime_id", F.lit(True).alias("accepted"), F.col("seats.seat_id").alias("seat_ids")).unionByName(
+            written.filter(~is_accepted).select("request_id", "showtime_id", F.lit(False).alias("accepted"),
+                                                F.lit(None).cast("array<string>").alias("seat_ids")))
 
     if requests_folder is None:
         requests = stream_table(spark, source_dir, "booking_requests", max_files_per_trigger)

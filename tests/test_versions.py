@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir, rows_of
 from marquee.operators import changes, gold
 from marquee.plans import change_feed, daily_update, gold_refresh, store_jobs, versions
-from marquee.sources.store import AS_OF, FEEDS, STORE_TABLES, Store, read_schema
+from marquee.sources.store import AS_OF, FEEDS, STORE_TABLES, Store, read_schema, read_schema
 
 
 def test_customers_who_cancelled_are_not_booked_again(spark, scratch_dir):
@@ -134,3 +134,10 @@ def test_changed_gold_of_the_daily_run(spark):
     a, b = money(old), money(new)
     assert all((r.revenue_before, r.revenue_after) == (a.get((r.show_date, r.theater_id), 0), b.get((r.show_date, r.theater_id), 0))
                for r in got)
+
+
+def test_changed_sales_names_showtimes_whose_rows_differ_and_ignores_copies(spark):
+    sales = lambda *rows: spark.createDataFrame([(b, s, show, "r", None) for b, s, show in rows], read_schema("booking_seats"))
+    old = sales(("b1", "A1", "same"), ("b1", "A1", "same"), ("b2", "A1", "moved"), ("b3", "A1", "gone"))
+    new = sales(("b1", "A1", "same"), ("b2", "A2", "moved"), ("b4", "A1", "added"))
+    assert {r.showtime_id for r in gold_refresh.changed_sales(old, new).collect()} == {"moved", "gone", "added"}

@@ -47,7 +47,8 @@ class Ledger:
     def read(self, parts: list[str], batch_id: int) -> DataFrame:
         """Rows of the given parts from all batches before ``batch_id``."""
         folders = [f for part in parts for f in self._folders(part, batch_id)]
-        return self.spark.read.schema(self.schema).parquet(*folders) if folders else self.spark.createDataFrame([], self.schema)
+        # Spark leaves out joins with a table that it knows to be empty.
+        return self.spark.read.schema(self.schema).parquet(*folders) if folders else self.spark.createDataFrame([], self.schema).limit(0)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Keep ``rows``, which have a ``part``, as those of ``batch_id``."""

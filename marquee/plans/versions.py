@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.operators.copies import without_copies
 from marquee.plans.daily_update import DECIDED, build_daily_update
 from marquee.session import durable, path_exists, run_folder, temporary_tables, use_utc
 from marquee.sources.store import AS_OF, FEEDS, STORE_TABLES, Store
@@ -65,7 +66,7 @@ def commit(spark: SparkSession, folder: str, tables: dict[str, DataFrame], valid
     entry = dict(before)
     for name, rows in tables.items():
         path = f"{folder}/{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.option("compression", "zstd").parquet(path)
         written = spark.read.parquet(path)
         columns = sorted(written.columns)
         # Sums don't depend on the order of rows, nor on how they are spread over files.
@@ -80,9 +81,10 @@ def commit(spark: SparkSession, folder: str, tables: dict[str, DataFrame], valid
         {**row, "table_name": name, "entry": number, "valid_from": stamp} for name, row in entry.items()])
 
 
+@temporary_tables()
 def create(spark: SparkSession, folder: str, source: Store) -> None:
     """Version 1 of the seven tables, exact copies of a row once."""
-    commit(spark, folder, {**{name: source.table(name).distinct() for name in STORE_TABLES},
+    commit(spark, folder, {**{name: without_copies(source.table(name)) for name in STORE_TABLES},
                            "decided": spark.createDataFrame([], DECIDED)})
 
 

@@ -7,15 +7,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.changes import key_columns, table_changes
+from marquee.operators.changes import changed_keys, key_columns, table_changes
 from marquee.plans.daily_update import build_daily_update, updated
-from marquee.session import use_utc
+from marquee.session import durable, use_utc
 from marquee.sources.store import STORE_TABLES, Store
 
 
-def store_changes(old: Store, new: Store) -> dict[str, DataFrame]:
-    """The changes of each table; a table that both versions share has none and is not read."""
-    return {name: table_changes(old.table(name), new.table(name), key_columns(name))
+def store_changes(old: Store, new: Store, values: bool = True) -> dict[str, DataFrame]:
+    """The changes of each table, with the new ``values`` or without; a table that both versions share has none and is not read."""
+    compare = table_changes if values else changed_keys
+    return {name: compare(old.table(name), new.table(name), key_columns(name))
             for name in STORE_TABLES if old.table(name) is not new.table(name)}
 
 
@@ -43,4 +44,6 @@ def store_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every row that the daily run inserts, updates or deletes."""
     use_utc(spark)
     store = Store.read(spark, source_dir)
-    return summary(store_changes(store, updated(store, build_daily_update(store))))
+    new = updated(store, build_daily_update(store))
+    # Bookings are read twice, and the new ones are joined to their requests.
+    return summary(store_changes(store, new.with_tables(bookings=durable(new.bookings)), values=False))

@@ -1,9 +1,10 @@
 """Copies of rows and rows that a small table names are found without a shuffle of the large table."""
 
 from conftest import data_dir, rows_of
+from marquee.operators import changes
 from marquee.operators.copies import apart, without_copies
 from marquee.plans import versions
-from marquee.sources.store import Store
+from marquee.sources.store import Store, read_schema
 
 
 def test_copies_are_one_row_and_nulls_are_values(spark):
@@ -23,3 +24,14 @@ def test_first_version_of_the_store_shuffles_only_rows_that_may_be_copies(spark,
     for name in ("bookings", "booking_seats"):
         kept = next(line for line in plans[name].splitlines() if "LeftAnti" in line)
         assert "BroadcastHashJoin" in kept
+
+
+def test_changes_found_by_hash_are_those_of_whole_rows(spark):
+    sales = lambda *rows: spark.createDataFrame([(b, s, "st", room, None) for b, s, room in rows], read_schema("booking_seats"))
+    old = sales(("b1", "A1", "r"), ("b1", "A1", "r"), ("b1", "A2", "r"), ("b2", "A1", "r"), ("b3", "A1", None), (None, "A1", "r"))
+    new = sales(("b1", "A1", "r"), ("b2", "A1", None), ("b3", "A1", None), ("b4", "A1", "r"), ("b4", "A1", "r"), (None, "A1", "q"))
+    keys = changes.key_columns("booking_seats")
+    found = rows_of(changes.changed_keys(old, new, keys))
+    assert found == rows_of(changes.table_changes(old, new, keys).drop("row"))
+    assert sorted(r[2] for r in found) == ["delete", "insert", "update", "update"]
+    assert changes.changed_keys(old, old, keys).count() == 0
